@@ -10,6 +10,7 @@ from fareline.functions.trips import (
     pickup_day_of_week,
     pickup_hour,
     positive,
+    row_count,
     revenue_per_mile,
     share,
     tipped,
@@ -19,5 +20,5 @@ from fareline.functions.trips import (
 __all__ = [
     "duration_micros", "in_period", "mean_duration_minutes", "nan_to_null", "null_if_empty",
     "pickup_date", "pickup_day_of_week", "pickup_hour", "positive", "revenue_per_mile",
-    "share", "tipped", "trip_duration_minutes",
+    "row_count", "share", "tipped", "trip_duration_minutes",
 ]

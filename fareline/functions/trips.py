@@ -92,3 +92,8 @@ def in_period(ts: str | Column, year: str | Column | int, month: str | Column |
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, NULL when ``whole`` is 0 or NULL."""
     return F.when(whole > 0, part.cast("double") / whole)
+
+
+def row_count() -> Column:
+    """Aggregate: number of rows, NULLs and repeats included."""
+    return F.count(F.lit(1))
