@@ -34,11 +34,12 @@ def _conformed(df: DataFrame, name: str, target: T.DataType) -> Column:
     return col.alias(name)
 
 
-def conform_batch(df: DataFrame) -> DataFrame:
-    """The twenty publisher columns in fact-table order and types, matched by name.
+def conform_batch(df: DataFrame, *keep: Column) -> DataFrame:
+    """The twenty publisher columns in fact-table order and types, matched by name,
+    followed by the ``keep`` expressions.
 
-    Extra columns are dropped; an absent column becomes a typed NULL."""
-    return df.select(*[_conformed(df, name, dtype) for name, dtype in PUBLISHER_FIELDS])
+    Other columns are dropped; an absent column becomes a typed NULL."""
+    return df.select(*[_conformed(df, name, dtype) for name, dtype in PUBLISHER_FIELDS], *keep)
 
 
 def stamp_period(df: DataFrame, year: int, month: int) -> DataFrame:

@@ -7,22 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators import quality
+from fareline.plans.sql import CHECK_COUNTS
 from fareline.schemas import LANDED_PERIOD, PUBLISHER_FIELDS
 from fareline.sources.tables import landed_batch, landed_periods, landed_trips
 
 DEFAULT_PERIOD = (2025, 3)
 
-_CHECK_COUNTS = """
-    SELECT batch_year AS year, batch_month AS month, count(*) AS n,
-           count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS pickup_nulls,
-           count(*) FILTER (WHERE fare_amount IS NULL OR isnan(fare_amount)) AS fare_missing,
-           count(*) FILTER (WHERE year(tpep_pickup_datetime) = batch_year
-                              AND month(tpep_pickup_datetime) = batch_month) AS in_period
-    FROM trip_records
-    GROUP BY 1, 2"""
-
-
-VALIDATION_GATE_SQL = f"""WITH a AS ({_CHECK_COUNTS}),
+VALIDATION_GATE_SQL = f"""WITH a AS ({CHECK_COUNTS}),
 f AS (
     SELECT *, CASE WHEN n = 0 THEN 'empty'
                    WHEN CAST(pickup_nulls AS DOUBLE) / n > 0.5
@@ -40,7 +31,7 @@ def validation_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "year", "month", "passed", "failure")
 
 
-CHECK_NULL_RATIO_SQL = f"""WITH a AS ({_CHECK_COUNTS})
+CHECK_NULL_RATIO_SQL = f"""WITH a AS ({CHECK_COUNTS})
 SELECT year, month, CAST(pickup_nulls AS DOUBLE) / n AS pickup_null_share,
        CAST(fare_missing AS DOUBLE) / n AS fare_missing_share,
        CAST(pickup_nulls AS DOUBLE) / n <= 0.5 AND CAST(fare_missing AS DOUBLE) / n <= 0.5
@@ -57,7 +48,7 @@ def check_null_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           & (F.col("fare_missing_share") <= limit)).alias("passed"))
 
 
-CHECK_PERIOD_SQL = f"""WITH a AS ({_CHECK_COUNTS})
+CHECK_PERIOD_SQL = f"""WITH a AS ({CHECK_COUNTS})
 SELECT year, month, in_period AS in_period_rows, in_period > 0 AS passed FROM a"""
 
 

@@ -9,7 +9,7 @@ the old partition whole and writing no rows replaces nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,24 +79,22 @@ def is_loaded(spark: SparkSession, root: str, year: int, month: int) -> bool:
                           & (F.col(FACT_PERIOD[1]) == month)).isEmpty()
 
 
-def write_partitions(rows: DataFrame, root: str,
-                     count_periods: list[Period] | None = None) -> dict[Period, int]:
+def write_partitions(rows: DataFrame, root: str) -> None:
     """Replace the month partitions present in ``rows`` (22 fact columns), all or nothing.
 
-    Returns the rows written per period in ``count_periods``, observed on the write
-    itself (no second pass over the data)."""
-    out = rows.select(*FACT_COLUMNS)
-    obs = None
-    if count_periods:
-        obs = Observation("rows_written")
-        y, m = F.col(FACT_PERIOD[0]), F.col(FACT_PERIOD[1])
-        out = out.observe(obs, *[F.count_if((y == py) & (m == pm)).alias(f"p_{py}_{pm}")
-                                 for py, pm in count_periods])
-    (out.write.mode("overwrite")
+    Rows are written as they arrive: landed batches are already grouped by month, so
+    each task writes one file per month it holds and no shuffle is needed."""
+    (rows.select(*FACT_COLUMNS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FACT_PERIOD)
         .parquet(root))
-    if obs is None:
-        return {}
-    got = obs.get
-    return {(py, pm): int(got[f"p_{py}_{pm}"]) for py, pm in count_periods}
+
+
+def stored_counts(spark: SparkSession, root: str, periods: list[Period]) -> dict[Period, int]:
+    """Rows stored in each of ``periods``; partition pruning plus Parquet footers, so no
+    data column is read."""
+    years = sorted({y for y, _ in periods})
+    fact = read_fact_table(spark, root).where(F.col(FACT_PERIOD[0]).isin(years))
+    got = {(r[0], r[1]): int(r[2]) for r in
+           fact.groupBy(*FACT_PERIOD).agg(F.count(F.lit(1))).collect()}
+    return {p: got.get(p, 0) for p in periods}
