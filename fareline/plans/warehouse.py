@@ -135,3 +135,15 @@ def landed_period_list(landed: DataFrame) -> list[Period]:
     """Distinct landed (year, month) periods, oldest first (one small row per month)."""
     by, bm = LANDED_PERIOD
     return sorted((r[0], r[1]) for r in landed.select(by, bm).distinct().collect())
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, year: int, month: int,
+                 warehouse: Warehouse, force: bool = False,
+                 table_name: str = FACT_TABLE_NAME) -> Attempt | None:
+    """Load one monthly file for (year, month), its columns matched by name whatever
+    their order or numeric types; ``None`` when the month was already loaded."""
+    check_month(month)
+    by, bm = LANDED_PERIOD
+    stamped = batch.withColumns({by: F.lit(year).cast("int"), bm: F.lit(month).cast("int")})
+    attempts = ingest_periods(spark, stamped, [(year, month)], warehouse, force, table_name)
+    return attempts[0] if attempts else None
