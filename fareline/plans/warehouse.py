@@ -93,7 +93,8 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
     Without ``force`` a month already in the fact table is skipped and gets no audit
     row.  With ``force`` a passing month replaces whatever its partition held.  Every
     attempted month gets one audit row: ``success`` with the rows written, or
-    ``failed`` with 0.  A failing write records ``failed`` for its months and raises."""
+    ``failed`` with 0.  Any error while validating or writing records ``failed`` for
+    every attempted month and is raised again."""
     for _, month in periods:
         check_month(month)
     create_audit_log(spark, warehouse.audit_path)
@@ -104,19 +105,19 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
     if not todo:
         return []
     by, bm = LANDED_PERIOD
-    candidates = landed.where(periods_predicate(todo, by, bm))
-    report = {(r["year"], r["month"]): r for r in batch_checks(candidates).collect()}
-    passing = [p for p in todo if p in report and report[p]["passed"]]
-    written: dict[Period, int] = {}
-    if passing:
-        fact_rows = landed_to_fact(landed.where(periods_predicate(passing, by, bm)))
-        try:
-            write_partitions(fact_rows, warehouse.fact_path)
-        except Exception:
-            append_audit_rows(spark, warehouse.audit_path,
-                              [(table_name, y, m, 0, FAILED) for y, m in passing])
-            raise
-        written = stored_counts(spark, warehouse.fact_path, passing)
+    try:
+        candidates = landed.where(periods_predicate(todo, by, bm))
+        report = {(r["year"], r["month"]): r for r in batch_checks(candidates).collect()}
+        passing = [p for p in todo if p in report and report[p]["passed"]]
+        written: dict[Period, int] = {}
+        if passing:
+            write_partitions(landed_to_fact(landed.where(periods_predicate(passing, by, bm))),
+                             warehouse.fact_path)
+            written = stored_counts(spark, warehouse.fact_path, passing)
+    except Exception:
+        append_audit_rows(spark, warehouse.audit_path,
+                          [(table_name, y, m, 0, FAILED) for y, m in todo])
+        raise
     attempts = []
     for p in todo:
         r = report.get(p)
