@@ -1,9 +1,13 @@
 """Approximate per-location statistics with mergeable sketches.
 
 Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary merged from
-every task) and distinct counts its HyperLogLog++ ``approx_count_distinct``: both
-aggregate partially in each task, so memory per group stays bounded however many
-trips a location (such as the hot airport zone) holds.
+every task), which aggregates partially in each task, so memory per group stays
+bounded however many trips a location (such as the hot airport zone) holds.
+
+Distinct dropoffs and active days are counted exactly: both value domains are
+bounded (locations, calendar days), so the distinct pairs shuffled are few, while a
+HyperLogLog sketch undercounts small groups by more than 5% whenever two values share
+a register.
 """
 
 from __future__ import annotations
@@ -16,8 +20,6 @@ from fareline.functions import pickup_date, row_count
 # Rank error of the quantile summary is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 FARE_QUANTILES = (0.5, 0.9, 0.99)
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def fare_quantiles_by_location(staged: DataFrame) -> DataFrame:
@@ -31,9 +33,9 @@ def fare_quantiles_by_location(staged: DataFrame) -> DataFrame:
 
 
 def distinct_dropoffs_per_pickup(staged: DataFrame) -> DataFrame:
-    """Trips (exact) and approximate distinct dropoff locations and active pickup days."""
+    """Trips, distinct dropoff locations and distinct active pickup days per pickup
+    location (NULL values are not counted as distinct values)."""
     return staged.groupBy("pickup_location_id").agg(
         row_count().alias("trips"),
-        F.approx_count_distinct("dropoff_location_id", DISTINCT_RSD).alias("distinct_dropoffs"),
-        F.approx_count_distinct(pickup_date("pickup_datetime"), DISTINCT_RSD)
-        .alias("active_days"))
+        F.count_distinct("dropoff_location_id").alias("distinct_dropoffs"),
+        F.count_distinct(pickup_date("pickup_datetime")).alias("active_days"))

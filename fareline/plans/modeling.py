@@ -33,7 +33,7 @@ def fare_quantiles_by_location_job(spark: SparkSession, tables_dir: str) -> Data
     return sketches.fare_quantiles_by_location(staged_rows(spark, tables_dir))
 
 
-EXACT_DISTINCT_DROPOFFS_SQL = f"""WITH {STAGED_CTE}
+DISTINCT_DROPOFFS_PER_PICKUP_APPROX_SQL = f"""WITH {STAGED_CTE}
 SELECT pickup_location_id, count(*) AS trips,
        count(DISTINCT dropoff_location_id) AS distinct_dropoffs,
        count(DISTINCT CAST(pickup_datetime AS DATE)) AS active_days
@@ -42,7 +42,7 @@ GROUP BY 1"""
 
 
 def distinct_dropoffs_per_pickup_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct dropoff locations and active days per pickup location."""
+    """Distinct dropoff locations and active days per pickup location."""
     return sketches.distinct_dropoffs_per_pickup(staged_rows(spark, tables_dir))
 
 
