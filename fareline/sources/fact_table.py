@@ -30,29 +30,32 @@ def _matches_fixed(physical: T.StructType) -> bool:
 def read_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """All stored months as one relation with the fixed 22-column schema.
 
-    A missing table reads as empty.  Files written with other numeric types for a
-    column (say a ``bigint`` passenger count) cannot be read through one ``double``
-    schema, so partitions are grouped by their physical schema (one footer read per
-    partition) and each group is scanned with its own schema and cast by name.  In
-    the usual case every partition agrees and this is a single pruned scan."""
+    A missing table reads as empty.  The footers of all files are merged in one
+    distributed pass; when every file stores the fixed types (the usual case) this
+    is a single pruned scan.  Files written with other numeric types for a column
+    (say a ``bigint`` passenger count) cannot be read through one ``double`` schema,
+    so then partitions are grouped by physical schema, each group is scanned with its
+    own schema, cast by name, and the groups are unioned."""
     try:
-        probe = spark.read.parquet(root)
+        merged = spark.read.option("mergeSchema", "true").parquet(root).schema
     except AnalysisException:
         return spark.createDataFrame([], FACT_SCHEMA)
-    files = probe.inputFiles()
-    if not files:
-        return spark.createDataFrame([], FACT_SCHEMA)
+    except Exception:
+        return _read_by_schema_groups(spark, root)
+    if _matches_fixed(merged):
+        return spark.read.schema(FACT_SCHEMA).parquet(root)
+    return _read_by_schema_groups(spark, root)
+
+
+def _read_by_schema_groups(spark: SparkSession, root: str) -> DataFrame:
     by_dir: dict[str, str] = {}
-    for f in files:
+    for f in spark.read.parquet(root).inputFiles():
         by_dir.setdefault(_partition_dir(f), f)
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    groups: dict[str, list[str]] = {}
     for part_dir, sample in by_dir.items():
-        physical = spark.read.parquet(sample).schema
-        groups.setdefault(physical.simpleString(), (physical, []))[1].append(part_dir)
-    if len(groups) == 1 and _matches_fixed(next(iter(groups.values()))[0]):
-        return spark.read.schema(FACT_SCHEMA).parquet(root)
+        groups.setdefault(spark.read.parquet(sample).schema.simpleString(), []).append(part_dir)
     parts = []
-    for _, dirs in groups.values():
+    for dirs in groups.values():
         df = spark.read.option("basePath", root).parquet(*dirs)
         parts.append(df.select(*[
             (F.col(c).cast(FACT_SCHEMA[c].dataType) if c in df.columns
