@@ -246,3 +246,52 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     """One copy of each distinct row (partial de-duplication happens before the shuffle)."""
     return rows.dropDuplicates()
 
+
+
+def zone_daily_net_flow(staged: DataFrame) -> DataFrame:
+    """Pickups, dropoffs and their difference per location and day: where cabs
+    accumulate or drain.  Each trip counts once as a pickup (on its pickup date) and
+    once as a dropoff (on its dropoff date); both sides are aggregated in one pass."""
+    sides = staged.select(F.inline(F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"),
+                 pickup_date("pickup_datetime").alias("day"),
+                 F.lit(1).alias("pickup"), F.lit(0).alias("dropoff")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"),
+                 pickup_date("dropoff_datetime").alias("day"),
+                 F.lit(0).alias("pickup"), F.lit(1).alias("dropoff")))))
+    return (sides.where(F.col("location_id").isNotNull() & F.col("day").isNotNull())
+            .groupBy("location_id", "day")
+            .agg(F.sum("pickup").cast("bigint").alias("pickups"),
+                 F.sum("dropoff").cast("bigint").alias("dropoffs"))
+            .withColumn("net_flow", F.col("pickups") - F.col("dropoffs")))
+
+
+SPEED_MAX_DISTANCE = 100.0
+SPEED_MAX_MINUTES = 180.0
+
+
+def speed_by_pickup_hour(enriched: DataFrame) -> DataFrame:
+    """Trips and mean speed (total miles over total hours) per pickup hour, over trips
+    with 0 < distance <= 100 miles and 0 < duration <= 180 minutes."""
+    d, t = F.col("trip_distance"), F.col("trip_duration_minutes")
+    plausible = enriched.where(F.col("pickup_hour").isNotNull() & (d > 0)
+                               & (d <= SPEED_MAX_DISTANCE) & (t > 0) & (t <= SPEED_MAX_MINUTES))
+    return plausible.groupBy("pickup_hour").agg(
+        row_count().alias("trips"),
+        (F.sum(d) / (F.sum(duration_micros("pickup_datetime", "dropoff_datetime"))
+                     / F.lit(3_600_000_000.0))).alias("avg_mph"))
+
+
+def month_gaps(periods: DataFrame, year_col: str, month_col: str) -> DataFrame:
+    """Months between the first and last present period that hold no rows.
+
+    The range is generated per row of a one-row bounds aggregate, so no data is
+    gathered anywhere; only months are enumerated."""
+    idx = F.col(year_col) * 12 + F.col(month_col) - 1
+    bounds = periods.agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"))
+    every = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi")).alias("_i"))
+    present = periods.select(idx.alias("_i")).distinct()
+    return (every.join(present, "_i", "left_anti")
+            .select(F.floor(F.col("_i") / 12).cast("int").alias("year"),
+                    (F.col("_i") % 12 + 1).cast("int").alias("month")))

@@ -388,3 +388,49 @@ def airport_pickup_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Monthly pickups at airport locations with fares and airport fees."""
     return zone_ops.airport_pickup_summary(fact_rows(spark, tables_dir),
                                            _zones(spark, tables_dir))
+
+
+ZONE_DAILY_NET_FLOW_SQL = f"""WITH {STAGED_CTE},
+sides AS (
+    SELECT pickup_location_id AS location_id, CAST(pickup_datetime AS DATE) AS day,
+           1 AS pickup, 0 AS dropoff FROM staged
+    UNION ALL
+    SELECT dropoff_location_id, CAST(dropoff_datetime AS DATE), 0, 1 FROM staged
+)
+SELECT location_id, day, CAST(sum(pickup) AS BIGINT) AS pickups,
+       CAST(sum(dropoff) AS BIGINT) AS dropoffs,
+       CAST(sum(pickup) - sum(dropoff) AS BIGINT) AS net_flow
+FROM sides WHERE location_id IS NOT NULL AND day IS NOT NULL
+GROUP BY 1, 2"""
+
+
+def zone_daily_net_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups minus dropoffs per location and day."""
+    return analytics.zone_daily_net_flow(staged_rows(spark, tables_dir))
+
+
+SPEED_BY_PICKUP_HOUR_SQL = f"""WITH {ENRICHED_CTE}
+SELECT pickup_hour, count(*) AS trips,
+       sum(trip_distance) / (CAST(sum(duration_us) AS DOUBLE) / 3600000000.0::DOUBLE) AS avg_mph
+FROM enriched
+WHERE pickup_hour IS NOT NULL AND trip_distance > 0 AND trip_distance <= 100
+  AND trip_duration_minutes > 0 AND trip_duration_minutes <= 180
+GROUP BY 1"""
+
+
+def speed_by_pickup_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trip speed per pickup hour, a congestion indicator."""
+    return analytics.speed_by_pickup_hour(enriched_rows(spark, tables_dir))
+
+
+LOADED_MONTH_GAPS_SQL = """WITH p AS (
+    SELECT DISTINCT batch_year * 12 + batch_month - 1 AS i FROM trip_records
+),
+r AS (SELECT unnest(range(min(i), max(i) + 1)) AS i FROM p)
+SELECT CAST(i // 12 AS INTEGER) AS year, CAST(i % 12 + 1 AS INTEGER) AS month
+FROM r WHERE i NOT IN (SELECT i FROM p)"""
+
+
+def loaded_month_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing between the first and last landed batch."""
+    return analytics.month_gaps(landed_trips(spark, tables_dir), "batch_year", "batch_month")

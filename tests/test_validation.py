@@ -56,3 +56,12 @@ def test_batch_checks_group_every_batch(spark):
     rows = [trip(), trip(month=4, pickup="2024-04-01 00:00:00"), trip(month=5, fare=None)]
     got = {(r.year, r.month): r.failure for r in batch_checks(frame(spark, rows)).collect()}
     assert got == {(2025, 3): None, (2025, 4): "period", (2025, 5): "null_ratio:fare_amount"}
+
+
+def test_month_gaps_between_first_and_last_period(spark):
+    from fareline.operators.analytics import month_gaps
+    # Made-up periods: Nov 2024, Jan 2025 and Apr 2025 present.
+    periods = spark.createDataFrame([(2024, 11), (2025, 1), (2025, 1), (2025, 4)], "y int, m int")
+    got = sorted(tuple(r) for r in month_gaps(periods, "y", "m").collect())
+    assert got == [(2024, 12), (2025, 2), (2025, 3)]
+    assert month_gaps(periods.limit(0), "y", "m").count() == 0
