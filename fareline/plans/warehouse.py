@@ -24,7 +24,9 @@ from fareline.sources.audit_log import append_audit_rows, create_audit_log
 from fareline.sources.fact_table import (
     Period,
     loaded_periods,
+    register_fact_table,
     stored_counts,
+    sync_fact_partitions,
     write_partitions,
 )
 
@@ -34,9 +36,11 @@ FAILED = "failed"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one warehouse."""
+    """Folder layout of one warehouse.  With ``catalog_table`` the fact table is also
+    registered in the session catalog under that name and kept in sync after loads."""
 
     root: str
+    catalog_table: str | None = None
 
     @property
     def fact_path(self) -> str:
@@ -98,6 +102,8 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
     for _, month in periods:
         check_month(month)
     create_audit_log(spark, warehouse.audit_path)
+    if warehouse.catalog_table:
+        register_fact_table(spark, warehouse.fact_path, warehouse.catalog_table)
     todo = sorted(set(periods))
     if not force:
         done = loaded_periods(spark, warehouse.fact_path)
@@ -114,6 +120,8 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
             write_partitions(landed_to_fact(landed.where(periods_predicate(passing, by, bm))),
                              warehouse.fact_path)
             written = stored_counts(spark, warehouse.fact_path, passing)
+            if warehouse.catalog_table:
+                sync_fact_partitions(spark, warehouse.catalog_table)
     except Exception:
         append_audit_rows(spark, warehouse.audit_path,
                           [(table_name, y, m, 0, FAILED) for y, m in todo])

@@ -66,13 +66,23 @@ def _read_by_schema_groups(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _period_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """Only the partition columns of the stored rows (no data column is read, so
+    files with other column types need no special handling); None if absent."""
+    try:
+        return spark.read.parquet(root).select(*FACT_PERIOD)
+    except AnalysisException:
+        return None
+
+
 def loaded_periods(spark: SparkSession, root: str) -> set[Period]:
     """Periods that hold at least one stored row.
 
     Only partition values are read, so the cost is a listing plus footers, never data."""
-    fact = read_fact_table(spark, root)
-    rows = fact.groupBy(*FACT_PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()
-    return {(r[0], r[1]) for r in rows if r["n"] > 0}
+    periods = _period_rows(spark, root)
+    if periods is None:
+        return set()
+    return {(r[0], r[1]) for r in periods.groupBy(*FACT_PERIOD).count().collect()}
 
 
 def is_loaded(spark: SparkSession, root: str, year: int, month: int) -> bool:
@@ -96,8 +106,23 @@ def write_partitions(rows: DataFrame, root: str) -> None:
 def stored_counts(spark: SparkSession, root: str, periods: list[Period]) -> dict[Period, int]:
     """Rows stored in each of ``periods``; partition pruning plus Parquet footers, so no
     data column is read."""
-    years = sorted({y for y, _ in periods})
-    fact = read_fact_table(spark, root).where(F.col(FACT_PERIOD[0]).isin(years))
-    got = {(r[0], r[1]): int(r[2]) for r in
-           fact.groupBy(*FACT_PERIOD).agg(F.count(F.lit(1))).collect()}
+    rows = _period_rows(spark, root)
+    got: dict[Period, int] = {}
+    if rows is not None:
+        years = sorted({y for y, _ in periods})
+        counted = rows.where(F.col(FACT_PERIOD[0]).isin(years)).groupBy(*FACT_PERIOD).count()
+        got = {(r[0], r[1]): int(r[2]) for r in counted.collect()}
     return {p: got.get(p, 0) for p in periods}
+
+
+def register_fact_table(spark: SparkSession, root: str, name: str) -> None:
+    """Create the catalog table ``name`` over the files at ``root`` if it is absent
+    (partitioned by load period), so the fact table can also be queried by name."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
+              f"PARTITIONED BY ({', '.join(FACT_PERIOD)}) LOCATION '{root}'")
+
+
+def sync_fact_partitions(spark: SparkSession, name: str) -> None:
+    """Add to the catalog table the month partitions that were written by path."""
+    spark.sql(f"REPAIR TABLE `{name}`")

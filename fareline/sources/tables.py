@@ -50,3 +50,9 @@ def landed_periods(landed: DataFrame) -> DataFrame:
     """Distinct (batch_year, batch_month) with their row counts."""
     by, bm = LANDED_PERIOD
     return landed.groupBy(by, bm).agg(F.count(F.lit(1)).alias("landed_rows"))
+
+
+def replace_with_empty(schema_source: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with an empty table of ``schema_source``'s
+    columns (the schema is kept in a file without rows)."""
+    schema_source.limit(0).write.mode("overwrite").parquet(path)

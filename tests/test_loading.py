@@ -127,3 +127,22 @@ def test_audit_ids_continue_and_status_is_lowered(spark, scratch):
     assert all(r.loaded_at is not None for r in rows)
     create_audit_log(spark, path)
     assert read_audit_log(spark, path).count() == 2
+
+
+def test_catalog_table_follows_loads(spark, scratch):
+    name = "fact_" + scratch.rsplit("-", 1)[-1]
+    wh = Warehouse(scratch, catalog_table=name)
+    ingest_periods(spark, frame(spark, [trip()] * 2), [(2025, 3)], wh)
+    ingest_periods(spark, frame(spark, [trip(month=4, pickup="2025-04-03 08:00:00")]),
+                   [(2025, 4)], wh)
+    assert spark.table(name).count() == 3
+    assert spark.table(name).columns == FACT_COLUMNS
+
+
+def test_parquet_table_replaced_with_empty(spark, scratch):
+    from fareline.sources.tables import replace_with_empty
+    rows = frame(spark, [trip()] * 3)
+    rows.write.parquet(f"{scratch}/t")
+    replace_with_empty(rows, f"{scratch}/t")
+    back = spark.read.parquet(f"{scratch}/t")
+    assert back.count() == 0 and back.schema.simpleString() == rows.schema.simpleString()
