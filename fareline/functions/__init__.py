@@ -5,6 +5,7 @@ from fareline.functions.trips import (
     in_period,
     mean_duration_minutes,
     nan_to_null,
+    ntz_literal,
     null_if_empty,
     pickup_date,
     pickup_day_of_week,
@@ -18,7 +19,7 @@ from fareline.functions.trips import (
 )
 
 __all__ = [
-    "duration_micros", "in_period", "mean_duration_minutes", "nan_to_null", "null_if_empty",
+    "duration_micros", "in_period", "mean_duration_minutes", "nan_to_null", "ntz_literal", "null_if_empty",
     "pickup_date", "pickup_day_of_week", "pickup_hour", "positive", "revenue_per_mile",
     "row_count", "share", "tipped", "trip_duration_minutes",
 ]

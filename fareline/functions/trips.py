@@ -7,6 +7,8 @@ depend on daylight saving or on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +39,20 @@ def positive(col: str | Column) -> Column:
 
 
 def duration_micros(pickup: str | Column, dropoff: str | Column) -> Column:
-    """Whole microseconds from pickup to dropoff; negative when reversed."""
-    return F.timestamp_diff("MICROSECOND", _c(pickup), _c(dropoff))
+    """Whole microseconds from pickup to dropoff; negative when reversed.
+
+    ``dropoff - pickup`` on ``timestamp_ntz`` values is a day-time interval computed
+    without any zone; converting it through an exact decimal keeps every microsecond.
+    (A timestamp difference function would reinterpret the values in the session time
+    zone and gain or lose an hour across a daylight-saving change.)"""
+    interval = _c(dropoff) - _c(pickup)
+    return (interval.cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the
+    session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def trip_duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:

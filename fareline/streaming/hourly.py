@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions import duration_micros, ntz_literal
 from fareline.schemas import LANDED_PERIOD
 from fareline.streaming.ingest import landed_file_stream
 
@@ -22,12 +23,12 @@ LATENESS_HOURS = 2
 
 
 def _epoch() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_literal(EPOCH)
 
 
 def event_time(ntz: str) -> Column:
     """The zone-less pickup time as an event-time instant (the same wall clock in UTC)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(ntz)))
+    return F.timestamp_micros(duration_micros(_epoch(), F.col(ntz)))
 
 
 def plausible_pickups(trips: DataFrame) -> DataFrame:

@@ -76,3 +76,30 @@ def test_quarantine_and_staging_partition_the_rows(fact):
     assert rejects.count() + stage_trips(fact).count() == fact.count()
     nan_row = rejects.where("reason = 'fare_missing'").first()
     assert nan_row.fare_amount is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from fareline.functions import duration_micros, ntz_literal
+    from fareline.streaming.hourly import event_time
+    from tests.trips import trip
+
+    # Made-up trips across the 2025 spring-forward night, one starting inside the gap.
+    rows = GOLDEN + [trip(1, "2025-03-09 02:30:00", "2025-03-10 02:30:00", 3, 10,
+                          fare=30, tip=3, total=35)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        enriched = enrich_trips(stage_trips(landed_as_fact(frame(spark, rows))))
+        got = sorted((r.fare_amount, r.trip_duration_minutes) for r in enriched.collect())
+        assert (16.0, 120.0) in got and (30.0, 1440.0) in got
+        epoch = ntz_literal(dt.datetime(1970, 1, 1))
+        day = spark.range(1).select(
+            duration_micros(epoch, ntz_literal(dt.datetime(1970, 1, 2))).alias("us"))
+        assert day.first().us == 86_400_000_000
+        ev = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),)], "t timestamp_ntz") \
+            .select(F.unix_micros(event_time("t")).alias("us")).first().us
+        assert ev == int(dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
