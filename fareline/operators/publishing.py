@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import pickup_date
+from fareline.operators.lookup import bounded_broadcast
 from fareline.operators.marts import daily_revenue, location_summary
 from fareline.operators.staging import enrich_trips, stage_trips
 
@@ -48,14 +49,16 @@ def upsert_daily_mart(spark: SparkSession, stored_path: str, fact_enriched: Data
                       touched: DataFrame, staging_path: str) -> None:
     """Recompute the daily mart for the ``touched`` dates only and replace those rows.
 
-    Only fact rows of the touched dates are aggregated (a semi-join against the small
-    set of touched dates, sized by adaptive execution).  Rows of other dates are copied
+    Only fact rows of the touched dates are aggregated: a semi-join against the set of
+    touched dates (at most one row per calendar day), broadcast after a size check so
+    a date holding many trips is never concentrated in one task.  Rows of other dates are copied
     unchanged.  The new contents are first written to ``staging_path`` (cutting the
     read of the stored table from the rewrite), then replace the stored table."""
     key = F.col("pickup_date")
     stored = spark.read.parquet(stored_path)
+    dates = bounded_broadcast(touched)
     affected = fact_enriched.withColumn("_d", pickup_date("pickup_datetime")).join(
-        touched, F.col("_d").eqNullSafe(touched["pickup_date"]), "left_semi").drop("_d")
+        dates, F.col("_d").eqNullSafe(dates["pickup_date"]), "left_semi").drop("_d")
     recomputed = daily_revenue(affected)
     kept = stored.join(touched, stored["pickup_date"].eqNullSafe(touched["pickup_date"]),
                        "left_anti")

@@ -146,3 +146,33 @@ def test_parquet_table_replaced_with_empty(spark, scratch):
     replace_with_empty(rows, f"{scratch}/t")
     back = spark.read.parquet(f"{scratch}/t")
     assert back.count() == 0 and back.schema.simpleString() == rows.schema.simpleString()
+
+
+def test_clustered_layout_keeps_months_and_narrow_file_ranges(spark, small, scratch):
+    import pyarrow.parquet as pq
+
+    from fareline.operators.layout import PICKUP_DAY, read_clustered, write_clustered
+    from fareline.plans.warehouse import landed_to_fact
+    from fareline.session import local_path
+    from fareline.sources.tables import landed_trips
+
+    fact = landed_to_fact(landed_trips(spark, small))
+    write_clustered(fact, f"{scratch}/fact", rows_per_file=100)
+    back = read_clustered(spark, f"{scratch}/fact")
+    assert back.columns == FACT_COLUMNS and back.count() == fact.count()
+    files = [f for f in spark.read.parquet(f"{scratch}/fact").inputFiles()
+             if "data_year=2025/data_month=3/" in f]
+    ranges = []
+    for f in files:
+        meta = pq.ParquetFile(local_path(f)).metadata
+        col = [i for i in range(meta.num_columns)
+               if meta.schema.column(i).name == PICKUP_DAY][0]
+        stats = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
+        lows = [s.min for s in stats if s is not None and s.has_min_max]
+        highs = [s.max for s in stats if s is not None and s.has_min_max]
+        if lows:
+            ranges.append((min(lows), max(highs)))
+    assert len(files) >= 2
+    ranges.sort()
+    # Range partitioning by day: consecutive files overlap at most on a boundary day.
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
