@@ -176,3 +176,18 @@ def test_clustered_layout_keeps_months_and_narrow_file_ranges(spark, small, scra
     ranges.sort()
     # Range partitioning by day: consecutive files overlap at most on a boundary day.
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_conform_by_name(spark):
+    rows = [trip(flag="", fare=NAN, tip=None), trip(flag=" n", passengers=2.0)]
+    batch = frame(spark, rows).select(*PUBLISHER_COLUMNS)
+    shuffled = batch.select(*reversed(batch.columns)).drop("cbd_congestion_fee") \
+        .withColumn("PULocationID", F.col("PULocationID").cast("string"))
+    for df in (batch, shuffled):
+        out = conform_batch(df)
+        assert out.columns == PUBLISHER_COLUMNS
+        got = out.orderBy("passenger_count").collect()
+        assert [r.store_and_fwd_flag for r in got] == [None, " n"]
+        assert got[0].fare_amount is None and got[1].PULocationID == 10
+    assert conform_batch(shuffled).schema["PULocationID"].dataType.simpleString() == "bigint"
+    assert conform_batch(shuffled).where(F.col("cbd_congestion_fee").isNull()).count() == 2
