@@ -173,3 +173,31 @@ def out_of_period(landed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"))
             .withColumn("months_off", ((F.col("pickup_year") * 12 + F.col("pickup_month"))
                                        - (F.col(by) * 12 + F.col(bm))).cast("int")))
+
+
+def late_trip_lag(landed: DataFrame) -> DataFrame:
+    """Per batch: trips picked up before the batch's month, by how many days before the
+    month's first day they were picked up (1 = the last day of the previous month)."""
+    by, bm = LANDED_PERIOD
+    ts = F.col("tpep_pickup_datetime")
+    month_start = F.make_date(F.col(by), F.col(bm), F.lit(1))
+    lag = F.datediff(month_start, ts.cast("date"))
+    return (landed.where(ts.isNotNull() & (ts.cast("date") < month_start))
+            .groupBy(by, bm, lag.alias("lag_days"))
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def vendor_quality(landed: DataFrame) -> DataFrame:
+    """Per batch and vendor: rows and the shares of records with a missing pickup, a
+    missing (NULL or NaN) fare, a dropoff before the pickup, and a speed over 100 mph."""
+    by, bm = LANDED_PERIOD
+    us = duration_micros("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    dist = nan_to_null("trip_distance")
+    n = F.count(F.lit(1))
+    return landed.groupBy(by, bm, "VendorID").agg(
+        n.alias("rows"),
+        (F.count_if(F.col("tpep_pickup_datetime").isNull()) / n).alias("missing_pickup_share"),
+        (F.count_if(nan_to_null("fare_amount").isNull()) / n).alias("missing_fare_share"),
+        (F.count_if(us < 0) / n).alias("reversed_share"),
+        (F.count_if((dist > 0) & (us > 0) & (dist / (us / F.lit(3_600_000_000.0)) > 100)) / n)
+        .alias("over_100mph_share"))

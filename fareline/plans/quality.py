@@ -215,3 +215,43 @@ GROUP BY 1, 2, 3, 4, 6"""
 def out_of_period_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: trips picked up outside the batch's month, by the month they fall in."""
     return quality.out_of_period(landed_trips(spark, tables_dir))
+
+
+LATE_TRIP_LAG_DISTRIBUTION_SQL = """
+SELECT batch_year, batch_month,
+       CAST(date_diff('day', CAST(tpep_pickup_datetime AS DATE),
+                      make_date(batch_year, batch_month, 1)) AS INTEGER) AS lag_days,
+       count(*) AS trips
+FROM trip_records
+WHERE tpep_pickup_datetime IS NOT NULL
+  AND CAST(tpep_pickup_datetime AS DATE) < make_date(batch_year, batch_month, 1)
+GROUP BY 1, 2, 3"""
+
+
+def late_trip_lag_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days before its batch's month each early-dated trip was picked up."""
+    return quality.late_trip_lag(landed_trips(spark, tables_dir))
+
+
+VENDOR_DATA_QUALITY_TREND_SQL = """WITH t AS (
+    SELECT batch_year, batch_month, VendorID, tpep_pickup_datetime, fare_amount,
+           date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) AS us,
+           CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS dist
+    FROM trip_records
+)
+SELECT batch_year, batch_month, VendorID, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS DOUBLE) / count(*)
+           AS missing_pickup_share,
+       CAST(count(*) FILTER (WHERE fare_amount IS NULL OR isnan(fare_amount)) AS DOUBLE)
+           / count(*) AS missing_fare_share,
+       CAST(count(*) FILTER (WHERE us < 0) AS DOUBLE) / count(*) AS reversed_share,
+       CAST(count(*) FILTER (WHERE dist > 0 AND us > 0
+                               AND dist / (us / 3600000000.0::DOUBLE) > 100) AS DOUBLE)
+           / count(*) AS over_100mph_share
+FROM t
+GROUP BY 1, 2, 3"""
+
+
+def vendor_data_quality_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and batch: shares of missing, reversed and implausible records."""
+    return quality.vendor_quality(landed_trips(spark, tables_dir))
