@@ -23,7 +23,7 @@ from fareline.functions import row_count
 DAMPING = 0.85
 # Stop when no normalised score moved by more than this relative amount in a block of
 # steps; the remaining error is then a small multiple of it.
-TOLERANCE = 1e-10
+TOLERANCE = 1e-9
 MAX_ITERATIONS = 400
 STEPS_PER_CHECKPOINT = 10
 # Links handled per partition of the iteration; the graph is small (locations are a
