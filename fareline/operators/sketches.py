@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import pickup_date, row_count
+from fareline.operators.lookup import bounded_broadcast
 
 # Rank error of the quantile summary is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -39,3 +40,31 @@ def distinct_dropoffs_per_pickup(staged: DataFrame) -> DataFrame:
         row_count().alias("trips"),
         F.count_distinct("dropoff_location_id").alias("distinct_dropoffs"),
         F.count_distinct(pickup_date("pickup_datetime")).alias("active_days"))
+
+
+OUTLIER_QUANTILES = (0.01, 0.99)
+
+
+def fare_per_mile_bounds(staged: DataFrame) -> DataFrame:
+    """Per rate code (NULL its own value): approximate 1st and 99th percentiles of fare
+    per mile over staged trips (distance is always positive there)."""
+    per_mile = F.col("fare_amount") / F.col("trip_distance")
+    q = F.percentile_approx(per_mile, list(OUTLIER_QUANTILES), QUANTILE_ACCURACY)
+    return (staged.groupBy("RatecodeID").agg(q.alias("_q"), row_count().alias("trips"))
+            .select("RatecodeID", "trips", F.col("_q")[0].alias("low_per_mile"),
+                    F.col("_q")[1].alias("high_per_mile")))
+
+
+def fare_outliers(staged: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Staged trips whose fare per mile lies outside their rate code's band.
+
+    The bounds table has one row per rate code, so it is broadcast after a size check
+    and the trips are never shuffled."""
+    side = bounded_broadcast(bounds.select(F.col("RatecodeID").alias("b_rate"),
+                                           "low_per_mile", "high_per_mile"))
+    per_mile = F.col("fare_amount") / F.col("trip_distance")
+    joined = staged.join(side, staged["RatecodeID"].eqNullSafe(side["b_rate"]), "inner")
+    return (joined.withColumn("fare_per_mile", per_mile)
+            .where((F.col("fare_per_mile") < F.col("low_per_mile"))
+                   | (F.col("fare_per_mile") > F.col("high_per_mile")))
+            .drop("b_rate"))

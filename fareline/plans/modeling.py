@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareline.functions import nan_to_null
 from fareline.operators import flow_graph, learning, sketches
-from fareline.plans.models import enriched_rows, staged_rows
+from fareline.operators.staging import staging_predicate
+from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, STAGED_CTE
 from fareline.plans.warehouse import landed_period_list
 from fareline.session import new_run_dir
@@ -137,3 +140,21 @@ WHERE it.i = 300"""
 def zone_flow_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of pickup and dropoff locations weighted by trip counts."""
     return flow_graph.flow_rank(staged_rows(spark, tables_dir))
+
+
+def rated_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged trips with their rate code and vendor (NaN read as NULL)."""
+    fact = fact_rows(spark, tables_dir)
+    return fact.where(staging_predicate()).select(
+        F.col("VendorID").alias("vendor_id"),
+        F.col("tpep_pickup_datetime").alias("pickup_datetime"),
+        F.col("PULocationID").alias("pickup_location_id"),
+        nan_to_null("RatecodeID").alias("RatecodeID"),
+        "trip_distance", "fare_amount", nan_to_null("total_amount").alias("total_amount"))
+
+
+def fare_outlier_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged trips whose fare per mile is outside the 1st-99th percentile band of their
+    rate code, with the band."""
+    staged = rated_staged_rows(spark, tables_dir)
+    return sketches.fare_outliers(staged, sketches.fare_per_mile_bounds(staged))

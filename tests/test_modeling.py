@@ -129,3 +129,30 @@ def test_zone_clusters_cover_every_location(spark, small):
     ).select("pickup_location_id").distinct().count()
     assert out.count() == expected
     assert out.select("cluster").distinct().count() <= learning.CLUSTERS
+
+
+def _key(code):
+    return None if (isinstance(code, float) and math.isnan(code)) else code
+
+
+def test_fare_outliers_lie_outside_their_band(spark, small):
+    from fareline.plans.modeling import rated_staged_rows
+
+    staged = rated_staged_rows(spark, small)
+    bounds = {r.RatecodeID: r for r in sketches.fare_per_mile_bounds(staged).collect()}
+    pdf = staged.toPandas()
+    pdf["per_mile"] = pdf.fare_amount / pdf.trip_distance
+    expected = 0
+    for code, group in pdf.groupby("RatecodeID", dropna=False):
+        band = bounds[_key(code)]
+        values = np.sort(group.per_mile.to_numpy())
+        n = len(values)
+        for q, got in ((0.01, band.low_per_mile), (0.99, band.high_per_mile)):
+            ranks = np.nonzero(np.isclose(values, got, rtol=1e-12))[0] + 1
+            assert ranks.size and np.min(np.abs(ranks - q * n)) <= max(1.0, 0.01 * n)
+        expected += int(((group.per_mile < band.low_per_mile)
+                         | (group.per_mile > band.high_per_mile)).sum())
+    flagged = sketches.fare_outliers(staged, sketches.fare_per_mile_bounds(staged)).toPandas()
+    assert len(flagged) == expected
+    assert ((flagged.fare_per_mile < flagged.low_per_mile)
+            | (flagged.fare_per_mile > flagged.high_per_mile)).all()
