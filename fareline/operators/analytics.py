@@ -8,6 +8,8 @@ airport location never concentrates its trips in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -295,3 +297,36 @@ def month_gaps(periods: DataFrame, year_col: str, month_col: str) -> DataFrame:
     return (every.join(present, "_i", "left_anti")
             .select(F.floor(F.col("_i") / 12).cast("int").alias("year"),
                     (F.col("_i") % 12 + 1).cast("int").alias("month")))
+
+
+MIN_EXPECTED_PICKUPS = 3.0
+
+
+def service_gap_hours(staged: DataFrame, first_day: dt.date, last_day: dt.date,
+                      min_expected: float = MIN_EXPECTED_PICKUPS) -> DataFrame:
+    """Hours in ``[first_day, last_day]`` with no pickup at a location whose mean for
+    that weekday and hour is at least ``min_expected`` pickups.
+
+    Pickups are counted per (location, day, hour); the weekday-hour means come from
+    those counts.  Only busy slots generate candidate hours, one per matching date,
+    so the work grows with locations times hours, never with trips."""
+    ts = F.col("pickup_datetime")
+    day = pickup_date(ts)
+    trips = staged.where(F.col("pickup_location_id").isNotNull() & ts.isNotNull()
+                         & (day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+    per_hour = trips.groupBy("pickup_location_id", day.alias("day"),
+                             F.hour(ts).alias("hour")).agg(row_count().alias("n"))
+    slots = per_hour.groupBy("pickup_location_id", F.dayofweek("day").alias("dow"), "hour") \
+        .agg(F.sum("n").alias("total"))
+    slot_days = F.filter(F.sequence(F.lit(first_day), F.lit(last_day)),
+                         lambda d: F.dayofweek(d) == F.col("dow"))
+    busy = (slots.withColumn("expected_pickups", F.col("total") / F.size(slot_days))
+            .where(F.col("expected_pickups") >= min_expected))
+    candidates = busy.select("pickup_location_id", "hour", "expected_pickups",
+                             F.explode(slot_days).alias("day"))
+    gaps = candidates.join(per_hour, ["pickup_location_id", "day", "hour"], "left_anti")
+    return gaps.select(
+        "pickup_location_id",
+        F.timestamp_add("HOUR", F.col("hour"), F.col("day").cast("timestamp_ntz"))
+        .alias("gap_hour"),
+        "expected_pickups")

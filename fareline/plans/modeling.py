@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import nan_to_null
-from fareline.operators import flow_graph, learning, sketches
+from fareline.operators import analytics, flow_graph, learning, sketches
 from fareline.operators.staging import staging_predicate
 from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, STAGED_CTE
@@ -158,3 +158,43 @@ def fare_outlier_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rate code, with the band."""
     staged = rated_staged_rows(spark, tables_dir)
     return sketches.fare_outliers(staged, sketches.fare_per_mile_bounds(staged))
+
+
+ZONE_SERVICE_GAP_HOURS_SQL = f"""WITH {STAGED_CTE},
+b AS (
+    SELECT min(make_date(batch_year, batch_month, 1)) AS first_day,
+           CAST(max(make_date(batch_year, batch_month, 1) + INTERVAL 1 MONTH
+                    - INTERVAL 1 DAY) AS DATE) AS last_day
+    FROM trip_records
+),
+t AS (
+    SELECT pickup_location_id AS loc, CAST(pickup_datetime AS DATE) AS day,
+           CAST(hour(pickup_datetime) AS INTEGER) AS hr
+    FROM staged, b
+    WHERE pickup_location_id IS NOT NULL AND pickup_datetime IS NOT NULL
+      AND CAST(pickup_datetime AS DATE) BETWEEN b.first_day AND b.last_day
+),
+per_hour AS (SELECT loc, day, hr, count(*) AS n FROM t GROUP BY 1, 2, 3),
+days AS (
+    SELECT CAST(g.d AS DATE) AS day
+    FROM b, generate_series(CAST(b.first_day AS TIMESTAMP), CAST(b.last_day AS TIMESTAMP),
+                            INTERVAL 1 DAY) g(d)
+),
+slots AS (SELECT loc, dayofweek(day) AS dow, hr, sum(n) AS total FROM per_hour GROUP BY 1, 2, 3),
+nd AS (SELECT dayofweek(day) AS dow, count(*) AS ndays FROM days GROUP BY 1),
+busy AS (
+    SELECT s.loc, s.dow, s.hr, CAST(s.total AS DOUBLE) / nd.ndays AS expected
+    FROM slots s JOIN nd USING (dow)
+    WHERE CAST(s.total AS DOUBLE) / nd.ndays >= 3
+),
+cand AS (SELECT h.loc, d.day, h.hr, h.expected FROM busy h JOIN days d ON dayofweek(d.day) = h.dow)
+SELECT c.loc AS pickup_location_id, CAST(c.day AS TIMESTAMP) + to_hours(c.hr) AS gap_hour,
+       c.expected AS expected_pickups
+FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM per_hour p WHERE p.loc = c.loc AND p.day = c.day AND p.hr = c.hr)"""
+
+
+def zone_service_gap_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours without pickups at locations that are usually busy at that weekday-hour."""
+    first_day, last_day = loaded_day_range(spark, tables_dir)
+    return analytics.service_gap_hours(staged_rows(spark, tables_dir), first_day, last_day)

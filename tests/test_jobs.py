@@ -34,3 +34,26 @@ def test_append_audit_row_adds_one_lowered_row(spark, odd):
     assert row.loaded_at is not None
     kept = log.join(before.select("id"), "id", "left_semi")
     assert _rows(kept.select(*before.columns)) == _rows(before)
+
+
+def test_service_gap_hours_finds_a_missing_busy_hour(spark):
+    import datetime as dt
+
+    from fareline.operators.analytics import service_gap_hours
+    from fareline.operators.staging import stage_trips
+    from fareline.sources.tables import landed_as_fact
+    from tests.trips import frame, trip
+
+    # Made-up March 2025: location 7 has four pickups every Monday 10:00 except
+    # 17 March; location 8 has one pickup each Monday (never busy enough to flag).
+    rows = []
+    for day in (3, 10, 17, 24, 31):
+        if day != 17:
+            rows += [trip(pu=7, pickup=f"2025-03-{day:02d} 10:{m:02d}:00",
+                          dropoff=f"2025-03-{day:02d} 10:{m + 5:02d}:00") for m in range(4)]
+        rows.append(trip(pu=8, pickup=f"2025-03-{day:02d} 10:00:00",
+                         dropoff=f"2025-03-{day:02d} 10:05:00"))
+    staged = stage_trips(landed_as_fact(frame(spark, rows)))
+    got = service_gap_hours(staged, dt.date(2025, 3, 1), dt.date(2025, 3, 31)).collect()
+    assert [(r.pickup_location_id, r.gap_hour, r.expected_pickups) for r in got] == \
+        [(7, dt.datetime(2025, 3, 17, 10), 16 / 5)]
