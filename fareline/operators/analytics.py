@@ -78,19 +78,26 @@ def vendor_monthly_summary(landed: DataFrame) -> DataFrame:
 def monthly_revenue_trend(staged: DataFrame) -> DataFrame:
     """Revenue per pickup month and the change from the previous calendar month.
 
-    The previous month is found by an equi-join on a month index, so no window has to
-    see all months in one task."""
+    Each month's totals are sent to itself and to the following month, and one
+    aggregation per month collects both: a single pass over the trips, with no join and
+    no window that would see all months in one task."""
     ts = F.col("pickup_datetime")
     months = (staged.where(ts.isNotNull())
-              .groupBy(F.year(ts).alias("pickup_year"), F.month(ts).alias("pickup_month"))
-              .agg(row_count().alias("trips"), F.sum("total_amount").alias("total_revenue"))
-              .withColumn("_idx", F.col("pickup_year") * 12 + F.col("pickup_month") - 1))
-    prev = months.select((F.col("_idx") + 1).alias("_idx"),
-                         F.col("total_revenue").alias("prev_revenue"))
-    out = months.join(prev, "_idx", "left")
+              .groupBy((F.year(ts) * 12 + F.month(ts) - 1).alias("_idx"))
+              .agg(row_count().alias("trips"), F.sum("total_amount").alias("total_revenue")))
+    sent = months.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("_k"), "*")
+    own = F.col("_k") == 0
+    merged = (sent.groupBy((F.col("_idx") + F.col("_k")).alias("_idx"))
+              .agg(F.max(own).alias("_own"),
+                   F.sum(F.when(own, F.col("trips"))).alias("trips"),
+                   F.sum(F.when(own, F.col("total_revenue"))).alias("total_revenue"),
+                   F.sum(F.when(~own, F.col("total_revenue"))).alias("prev_revenue"))
+              .where(F.col("_own")))
     p = F.col("prev_revenue")
-    return out.select(
-        "pickup_year", "pickup_month", "trips", "total_revenue", "prev_revenue",
+    return merged.select(
+        F.floor(F.col("_idx") / 12).cast("int").alias("pickup_year"),
+        (F.col("_idx") % 12 + 1).cast("int").alias("pickup_month"),
+        F.col("trips").cast("bigint").alias("trips"), "total_revenue", "prev_revenue",
         F.when(p.isNotNull() & (p != 0), 100 * (F.col("total_revenue") - p) / p)
         .alias("change_pct"))
 
@@ -102,21 +109,24 @@ def daily_revenue_rolling_7d(daily: DataFrame) -> DataFrame:
     """Each dated row of the daily mart with trailing seven-calendar-day totals.
 
     Every day's totals are sent to the seven dates they count towards and summed
-    there: a distributed aggregation instead of an ordered window over all dates."""
-    dated = daily.where(F.col("pickup_date").isNotNull()).select(
-        "pickup_date", "total_trips", "total_revenue")
+    there, the day itself marking that it has a row: one distributed aggregation,
+    instead of an ordered window over all dates or a second pass joined back."""
+    dated = daily.where(F.col("pickup_date").isNotNull())
     spread = dated.select(
         F.explode(F.sequence(F.lit(0), F.lit(ROLLING_DAYS - 1))).alias("_k"),
-        "pickup_date", "total_trips", "total_revenue",
-    ).select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"),
-             "total_trips", "total_revenue")
-    rolled = spread.groupBy("pickup_date").agg(
-        F.sum("total_trips").alias("rolling_7d_trips"),
-        F.sum("total_revenue").alias("rolling_7d_revenue"))
-    return dated.join(rolled, "pickup_date", "inner").select(
-        "pickup_date", "total_trips", "total_revenue",
-        F.col("rolling_7d_trips").cast("bigint").alias("rolling_7d_trips"),
-        "rolling_7d_revenue")
+        "pickup_date", "total_trips", "total_revenue")
+    own = F.col("_k") == 0
+    rolled = (spread.groupBy(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"))
+              .agg(F.max(own).alias("_own"),
+                   F.sum(F.when(own, F.col("total_trips"))).alias("total_trips"),
+                   F.sum(F.when(own, F.col("total_revenue"))).alias("total_revenue"),
+                   F.sum("total_trips").alias("rolling_7d_trips"),
+                   F.sum("total_revenue").alias("rolling_7d_revenue"))
+              .where(F.col("_own")))
+    return rolled.select("pickup_date", F.col("total_trips").cast("bigint").alias("total_trips"),
+                         "total_revenue",
+                         F.col("rolling_7d_trips").cast("bigint").alias("rolling_7d_trips"),
+                         "rolling_7d_revenue")
 
 
 TOP_LOCATIONS = 5
@@ -290,10 +300,10 @@ def month_gaps(periods: DataFrame, year_col: str, month_col: str) -> DataFrame:
     The range is generated per row of a one-row bounds aggregate, so no data is
     gathered anywhere; only months are enumerated."""
     idx = F.col(year_col) * 12 + F.col(month_col) - 1
-    bounds = periods.agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"))
+    present = periods.select(idx.alias("_i")).distinct()
+    bounds = present.agg(F.min("_i").alias("lo"), F.max("_i").alias("hi"))
     every = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("_i"))
-    present = periods.select(idx.alias("_i")).distinct()
     return (every.join(present, "_i", "left_anti")
             .select(F.floor(F.col("_i") / 12).cast("int").alias("year"),
                     (F.col("_i") % 12 + 1).cast("int").alias("month")))
@@ -314,8 +324,10 @@ def service_gap_hours(staged: DataFrame, first_day: dt.date, last_day: dt.date,
     day = pickup_date(ts)
     trips = staged.where(F.col("pickup_location_id").isNotNull() & ts.isNotNull()
                          & (day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+    # One small row per (location, day, hour), used twice below: stored once so the
+    # trips are read once.
     per_hour = trips.groupBy("pickup_location_id", day.alias("day"),
-                             F.hour(ts).alias("hour")).agg(row_count().alias("n"))
+                             F.hour(ts).alias("hour")).agg(row_count().alias("n")).checkpoint()
     slots = per_hour.groupBy("pickup_location_id", F.dayofweek("day").alias("dow"), "hour") \
         .agg(F.sum("n").alias("total"))
     slot_days = F.filter(F.sequence(F.lit(first_day), F.lit(last_day)),

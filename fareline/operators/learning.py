@@ -197,7 +197,8 @@ def demand_forecast(staged: DataFrame, first_day: dt.date, last_day: dt.date,
     recent = (staged.where(F.col("pickup_location_id").isNotNull()
                            & (day >= F.lit(start)) & (day <= F.lit(last_day)))
               .groupBy("pickup_location_id", F.dayofweek(day).alias("dow"))
-              .agg(row_count().alias("trips")))
+              .agg(row_count().alias("trips"))
+              .checkpoint())  # at most 7 rows per location, used twice below
     # Occurrences of each weekday (Spark numbering, Sunday 1) in the history window.
     occurrences: dict[int, int] = {}
     for i in range((last_day - start).days + 1):
