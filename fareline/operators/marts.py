@@ -28,17 +28,18 @@ def _measures(with_tips: bool) -> list:
     return cols
 
 
-def daily_revenue(enriched: DataFrame) -> DataFrame:
-    """``mart_daily_revenue``: one row per pickup date (NULL date last), ascending."""
-    return (enriched.groupBy(pickup_date("pickup_datetime").alias("pickup_date"))
-            .agg(*_measures(with_tips=True))
-            .orderBy(F.asc_nulls_last("pickup_date")))
-
-
-def location_summary(enriched: DataFrame) -> DataFrame:
-    """``mart_borough_summary``: one row per pickup location, busiest first.
-
-    Ties are broken by location id so the order is reproducible."""
-    return (enriched.groupBy("pickup_location_id")
-            .agg(*_measures(with_tips=False))
-            .orderBy(F.desc("total_trips"), F.asc_nulls_last("pickup_location_id")))
+def daily_revenue(enriched: DataFrame, ordered: bool = True) -> DataFrame:
+    """``mart_daily_revenue``: one row per pickup date, ascending with the NULL date
+    last when ``ordered`` (a stored table has no order, so stores skip the sort)."""
+    mart = (enriched.groupBy(pickup_date("pickup_datetime").alias("pickup_date"))
+            .agg(*_measures(with_tips=True)))
+    return mart.orderBy(F.asc_nulls_last("pickup_date")) if ordered else mart
+
+
+def location_summary(enriched: DataFrame, ordered: bool = True) -> DataFrame:
+    """``mart_borough_summary``: one row per pickup location, busiest first when
+    ``ordered``; ties are broken by location id so the order is reproducible."""
+    mart = enriched.groupBy("pickup_location_id").agg(*_measures(with_tips=False))
+    if not ordered:
+        return mart
+    return mart.orderBy(F.desc("total_trips"), F.asc_nulls_last("pickup_location_id"))

@@ -35,9 +35,10 @@ def store_table(df: DataFrame, path: str) -> None:
 
 
 def store_marts(enriched: DataFrame, daily_path: str, location_path: str) -> None:
-    """Rebuild both marts from the enriched view and replace their stored contents."""
-    store_table(daily_revenue(enriched), daily_path)
-    store_table(location_summary(enriched), location_path)
+    """Rebuild both marts from the enriched view and replace their stored contents
+    (unsorted: readers order them)."""
+    store_table(daily_revenue(enriched, ordered=False), daily_path)
+    store_table(location_summary(enriched, ordered=False), location_path)
 
 
 def touched_dates(new_batch_staged: DataFrame) -> DataFrame:
@@ -54,14 +55,13 @@ def upsert_daily_mart(spark: SparkSession, stored_path: str, fact_enriched: Data
     a date holding many trips is never concentrated in one task.  Rows of other dates are copied
     unchanged.  The new contents are first written to ``staging_path`` (cutting the
     read of the stored table from the rewrite), then replace the stored table."""
-    key = F.col("pickup_date")
     stored = spark.read.parquet(stored_path)
     dates = bounded_broadcast(touched)
     affected = fact_enriched.withColumn("_d", pickup_date("pickup_datetime")).join(
         dates, F.col("_d").eqNullSafe(dates["pickup_date"]), "left_semi").drop("_d")
-    recomputed = daily_revenue(affected)
-    kept = stored.join(touched, stored["pickup_date"].eqNullSafe(touched["pickup_date"]),
+    recomputed = daily_revenue(affected, ordered=False)
+    kept = stored.join(dates, stored["pickup_date"].eqNullSafe(dates["pickup_date"]),
                        "left_anti")
-    merged = kept.unionByName(recomputed).orderBy(F.asc_nulls_last(key))
+    merged = kept.unionByName(recomputed)
     merged.write.mode("overwrite").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(stored_path)

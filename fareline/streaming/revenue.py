@@ -22,7 +22,7 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, mart_path: str,
                          available_now: bool = True):
     """Start the stream that keeps the stored daily mart at ``mart_path`` current."""
     trips = landed_as_fact(landed_file_stream(spark, source_dir, files_per_trigger))
-    mart = daily_revenue(enrich_trips(stage_trips(trips)))
+    mart = daily_revenue(enrich_trips(stage_trips(trips)), ordered=False)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(mart_path)
