@@ -144,8 +144,9 @@ AMOUNT_TOLERANCE = 0.005
 
 
 def amount_reconciliation(landed: DataFrame) -> DataFrame:
-    """Per batch: rows whose total equals the sum of its nine components (within half a
-    cent), over rows where the total and every component are present."""
+    """Per batch: rows whose total differs from the sum of its nine components by more
+    than half a cent, over rows where the total and every component are present, and
+    the largest such difference."""
     by, bm = LANDED_PERIOD
     parts = [F.col(c) for c in AMOUNT_COMPONENTS]
     checked = F.lit(True)
@@ -155,12 +156,17 @@ def amount_reconciliation(landed: DataFrame) -> DataFrame:
     for c in parts[1:]:
         total = total + c
     diff = F.when(checked, F.abs(F.col("total_amount") - total))
-    return landed.groupBy(by, bm).agg(
+    mismatch = diff > AMOUNT_TOLERANCE
+    agg = landed.groupBy(by, bm).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(checked).alias("rows_checked"),
-        F.count_if(diff > AMOUNT_TOLERANCE).alias("mismatched"),
-        F.max(diff).alias("max_abs_diff"),
+        F.count_if(mismatch).alias("mismatched"),
+        F.max(F.when(mismatch, diff)).alias("_worst"),
     )
+    # The largest mismatch; exactly 0 when every checked row matches, NULL when no row
+    # could be checked.
+    worst = F.when(F.col("rows_checked") > 0, F.coalesce("_worst", F.lit(0.0)))
+    return agg.withColumn("max_abs_diff", worst).drop("_worst")
 
 
 def out_of_period(landed: DataFrame) -> DataFrame:

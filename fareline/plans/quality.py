@@ -189,7 +189,9 @@ AMOUNT_RECONCILIATION_SQL = """WITH t AS (
 SELECT batch_year, batch_month, count(*) AS rows,
        count(*) FILTER (WHERE checked) AS rows_checked,
        count(*) FILTER (WHERE checked AND diff > 0.005) AS mismatched,
-       max(CASE WHEN checked THEN diff END) AS max_abs_diff
+       CASE WHEN count(*) FILTER (WHERE checked) > 0
+            THEN coalesce(max(CASE WHEN checked AND diff > 0.005 THEN diff END), 0.0)
+       END AS max_abs_diff
 FROM t
 GROUP BY 1, 2"""
 
