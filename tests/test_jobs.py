@@ -57,3 +57,16 @@ def test_service_gap_hours_finds_a_missing_busy_hour(spark):
     got = service_gap_hours(staged, dt.date(2025, 3, 1), dt.date(2025, 3, 31)).collect()
     assert [(r.pickup_location_id, r.gap_hour, r.expected_pickups) for r in got] == \
         [(7, dt.datetime(2025, 3, 17, 10), 16 / 5)]
+
+
+def test_command_line_ingest_then_skip(spark, small, scratch, capsys):
+    from fareline.cli import main
+    from fareline.sources.fact_table import read_fact_table
+
+    args = ["ingest", "--tables", small, "--warehouse", scratch, "--year", "2025", "--month", "3"]
+    main(args)
+    main(args)
+    out = capsys.readouterr().out
+    assert "status='success'" in out and "already loaded" in out
+    landed = read_table(spark, small, "trip_records").where("batch_year = 2025 AND batch_month = 3")
+    assert read_fact_table(spark, f"{scratch}/yellow_taxi").count() == landed.count()
