@@ -110,7 +110,7 @@ def tip_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=["location_vec", "borough_vec", "hour_vec",
                                           "weekday_vec", "trip_distance", "fare_amount"],
                                outputCol="features", handleInvalid="skip")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
                                regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[borough, onehot, assemble, model])
 
