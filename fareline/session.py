@@ -14,12 +14,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution coalesces the small shuffles of
 # aggregated outputs, splits skewed join partitions and turns joins against small
-# (measured) sides into broadcasts at run time.
+# (measured) sides into broadcasts at run time.  (Partition overwrite mode is set on
+# each fact-table write, not for the whole session.)
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
 }
