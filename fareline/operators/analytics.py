@@ -22,6 +22,7 @@ from fareline.functions import (
     share,
 )
 from fareline.operators.staging import staging_predicate
+from fareline.session import checkpoint_root
 from fareline.schemas import LANDED_PERIOD
 
 
@@ -320,6 +321,7 @@ def service_gap_hours(staged: DataFrame, first_day: dt.date, last_day: dt.date,
     Pickups are counted per (location, day, hour); the weekday-hour means come from
     those counts.  Only busy slots generate candidate hours, one per matching date,
     so the work grows with locations times hours, never with trips."""
+    checkpoint_root(staged.sparkSession)
     ts = F.col("pickup_datetime")
     day = pickup_date(ts)
     trips = staged.where(F.col("pickup_location_id").isNotNull() & ts.isNotNull()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import row_count
+from fareline.session import checkpoint_root
 
 DAMPING = 0.85
 # Stop when no normalised score moved by more than this relative amount in a block of
@@ -62,6 +63,7 @@ def flow_rank(staged: DataFrame, damping: float = DAMPING, tolerance: float = TO
     per step and no broadcast.  Partitions are sized to the number of links.  Every node also sends itself a zero so that nodes
     without in-links keep their row."""
     spark = staged.sparkSession
+    checkpoint_root(spark)
     links = flow_links(staged).checkpoint()
     parts = max(1, math.ceil(links.count() / LINKS_PER_PARTITION))
     out_w = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_trips"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import pickup_date, row_count, trip_duration_minutes
 from fareline.operators.lookup import join_lookup, zone_columns
+from fareline.session import checkpoint_root
 
 # ---------------------------------------------------------------- fare regression
 
@@ -167,6 +168,7 @@ def zone_clusters(enriched: DataFrame, zones: DataFrame, k: int = CLUSTERS) -> D
 
     The profiles (one small row per location) are checkpointed before fitting, so the
     iterations of k-means do not recompute them from the trips."""
+    checkpoint_root(enriched.sparkSession)
     features = weekly_profiles(enriched).checkpoint()
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=CLUSTER_SEED, featuresCol="features",
@@ -192,6 +194,7 @@ def demand_forecast(staged: DataFrame, first_day: dt.date, last_day: dt.date,
     The forecast for a day is the mean of that weekday's trips over the last ``weeks``
     weeks of history (days without trips count as zero).  History is limited to
     ``[first_day, last_day]``, which keeps stray far-off pickup dates out."""
+    checkpoint_root(staged.sparkSession)
     start = max(first_day, last_day - dt.timedelta(days=7 * weeks - 1))
     day = pickup_date("pickup_datetime")
     recent = (staged.where(F.col("pickup_location_id").isNotNull()

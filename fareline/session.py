@@ -37,18 +37,17 @@ def build_session(master: str | None = None, app_name: str = "fareline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder
+    already registered on the SparkContext).
 
-    On a single-machine (``local``) master with no setting, a fresh folder is made and
+    On a single-machine (``local``) master with neither, a fresh folder is made and
     registered; on a cluster the setting is required, because a machine-local folder
-    would not be visible to the other executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    would not be visible to the other executors."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="fareline-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
