@@ -70,3 +70,16 @@ def test_command_line_ingest_then_skip(spark, small, scratch, capsys):
     assert "status='success'" in out and "already loaded" in out
     landed = read_table(spark, small, "trip_records").where("batch_year = 2025 AND batch_month = 3")
     assert read_fact_table(spark, f"{scratch}/yellow_taxi").count() == landed.count()
+
+
+def test_month_without_rows(spark, small):
+    from fareline.plans.quality import validate_month
+    from fareline.sources.tables import landed_batch
+
+    report = validate_month(spark, small, 2026, 1).collect()
+    assert len(report) == 1
+    r = report[0]
+    assert (r.row_count, r.pickup_null_share, r.fare_missing_share, r.in_period_rows, r.passed) \
+        == (0, None, None, 0, False)
+    assert r.missing_columns == ""
+    assert landed_batch(read_table(spark, small, "trip_records"), 2026, 1).count() == 0
