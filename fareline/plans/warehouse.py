@@ -89,31 +89,37 @@ def landed_to_fact(landed: DataFrame) -> DataFrame:
                          F.col(bm).cast("int").alias(FACT_PERIOD[1]))
 
 
-def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period],
+def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period] | None,
                    warehouse: Warehouse, force: bool = False,
                    table_name: str = FACT_TABLE_NAME) -> list[Attempt]:
-    """Load each landed month in ``periods`` into its own fact partition, oldest first.
+    """Load each landed month in ``periods`` into its own fact partition, oldest first;
+    ``periods=None`` loads every month present in ``landed`` (the validation pass finds
+    them, so no separate pass lists them).
 
     Without ``force`` a month already in the fact table is skipped and gets no audit
     row.  With ``force`` a passing month replaces whatever its partition held.  Every
     attempted month gets one audit row: ``success`` with the rows written, or
     ``failed`` with 0.  Any error while validating or writing records ``failed`` for
-    every attempted month and is raised again."""
-    for _, month in periods:
+    every attempted month known so far and is raised again."""
+    for _, month in periods or []:
         check_month(month)
     create_audit_log(spark, warehouse.audit_path)
     if warehouse.catalog_table:
         register_fact_table(spark, warehouse.fact_path, warehouse.catalog_table)
-    todo = sorted(set(periods))
-    if not force:
-        done = loaded_periods(spark, warehouse.fact_path)
-        todo = [p for p in todo if p not in done]
-    if not todo:
-        return []
+    done = set() if force else loaded_periods(spark, warehouse.fact_path)
     by, bm = LANDED_PERIOD
+    todo: list[Period] = []
+    if periods is not None:
+        todo = [p for p in sorted(set(periods)) if p not in done]
+        if not todo:
+            return []
     try:
-        candidates = landed.where(periods_predicate(todo, by, bm))
+        candidates = landed if periods is None else landed.where(periods_predicate(todo, by, bm))
         report = {(r["year"], r["month"]): r for r in batch_checks(candidates).collect()}
+        if periods is None:
+            todo = [p for p in sorted(report) if p not in done]
+            for _, month in todo:
+                check_month(month)
         passing = [p for p in todo if p in report and report[p]["passed"]]
         written: dict[Period, int] = {}
         if passing:

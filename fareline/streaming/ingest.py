@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.plans.warehouse import Warehouse, ingest_periods, landed_period_list
+from fareline.plans.warehouse import Warehouse, ingest_periods
 from fareline.schemas import LANDED_SCHEMA
 
 
@@ -32,9 +32,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
     file is processed and the call waits for it."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        periods = landed_period_list(batch)
-        if periods:
-            ingest_periods(spark, batch, periods, warehouse)
+        ingest_periods(spark, batch, None, warehouse)
 
     writer = (landed_file_stream(spark, landing_dir, files_per_trigger).writeStream
               .foreachBatch(load).option("checkpointLocation", checkpoint_dir))
