@@ -47,8 +47,3 @@ def stamp_period(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.withColumns({FACT_PERIOD[0]: F.lit(year).cast("int"),
                            FACT_PERIOD[1]: F.lit(month).cast("int")})
 
-
-def stamp_from_columns(df: DataFrame, year_col: str, month_col: str) -> DataFrame:
-    """Stamp each row with the period held in two of its columns (one write, many months)."""
-    return df.withColumns({FACT_PERIOD[0]: F.col(year_col).cast("int"),
-                           FACT_PERIOD[1]: F.col(month_col).cast("int")})
