@@ -83,3 +83,40 @@ def test_month_without_rows(spark, small):
         == (0, None, None, 0, False)
     assert r.missing_columns == ""
     assert landed_batch(read_table(spark, small, "trip_records"), 2026, 1).count() == 0
+
+
+def test_month_probe_and_pickup_range_lookup(spark, small, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fareline.operators.layout import pickup_between, write_clustered
+    from fareline.plans.warehouse import Warehouse, ingest_periods, landed_to_fact
+    from fareline.sources.fact_table import is_loaded
+
+    landed = read_table(spark, small, "trip_records")
+    wh = Warehouse(f"{scratch}/wh")
+    ingest_periods(spark, landed, [(2025, 3)], wh)
+    assert is_loaded(spark, wh.fact_path, 2025, 3)
+    assert not is_loaded(spark, wh.fact_path, 2025, 4)
+    assert not is_loaded(spark, f"{scratch}/missing", 2025, 3)
+
+    write_clustered(landed_to_fact(landed), f"{scratch}/layout", rows_per_file=500)
+    start, end = dt.datetime(2025, 3, 10, 6), dt.datetime(2025, 3, 12, 18)
+    got = spark.read.parquet(f"{scratch}/layout").where(pickup_between(start, end)).count()
+    ts = F.col("tpep_pickup_datetime")
+    want = landed.where((ts >= F.lit("2025-03-10 06:00:00").cast("timestamp_ntz"))
+                        & (ts < F.lit("2025-03-12 18:00:00").cast("timestamp_ntz"))).count()
+    assert got == want > 0
+
+
+def test_stored_coefficients_score_trips(spark, small):
+    from fareline.operators.learning import fare_regression, score_fares
+    from fareline.plans.models import enriched_rows
+
+    enriched = enriched_rows(spark, small)
+    coefficients = fare_regression(enriched)
+    c = coefficients.first()
+    row = score_fares(enriched, coefficients).where("trip_duration_minutes IS NOT NULL").first()
+    expected = c.intercept + c.per_mile * row.trip_distance + c.per_minute * row.trip_duration_minutes
+    assert abs(row.predicted_fare - expected) < 1e-9
