@@ -12,7 +12,6 @@ others; a rerun after a stop repeats only what had not committed.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +76,8 @@ def check_month(month: int) -> None:
 def periods_predicate(periods: list[Period], year_col: str, month_col: str) -> Column:
     """Rows of any of ``periods``; the ``isin`` on the year reaches the scan."""
     years = sorted({y for y, _ in periods})
-    exact = reduce(lambda a, b: a | b,
-                   [(F.col(year_col) == y) & (F.col(month_col) == m) for y, m in periods])
-    return F.col(year_col).isin(years) & exact
+    keys = sorted({y * 100 + m for y, m in periods})
+    return F.col(year_col).isin(years) & (F.col(year_col) * 100 + F.col(month_col)).isin(keys)
 
 
 def landed_to_fact(landed: DataFrame) -> DataFrame:
