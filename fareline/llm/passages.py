@@ -41,7 +41,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     holders = Window.partitionBy("hash")
 
     shared = (
-        docs.mapInArrow(lambda x: _anchors(x, window), "hash long, key long, at int, known boolean")
+        docs.mapInArrow(lambda x: _anchors(x, window), "key long, hash long, at int, known boolean")
         .withColumn("shared", F.min("key").over(holders) < F.max("key").over(holders))
         .where("known or shared")
         .groupBy("key")
@@ -49,7 +49,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     )
     repeated = (
         docs.join(shared.hint("shuffle_hash"), "key")
-        .mapInArrow(lambda x: _windows(x, window), "hash long, key long, doc long, at int, known boolean")
+        .mapInArrow(lambda x: _windows(x, window), "key long, doc long, hash long, at int, known boolean")
         .withColumn("earliest", F.min("doc").over(holders))
         .where("known or earliest < doc")
         .groupBy("key")
@@ -152,11 +152,15 @@ def _same_places(hashes: np.ndarray, first: np.ndarray, places: pa.Array) -> np.
 
 
 def _rows(hashes, key, text, at, chosen, known, asks, doc=None) -> pa.RecordBatch:
-    """Rows in document order.  Those that don't ask the other slices get a hash of their own, which keeps groups small."""
+    """Rows for the chosen places.  Those that don't ask the other slices get a hash of their own, which keeps groups small.
+
+    Rows are in document order, with what a document's rows share in the first columns and
+    what differs side by side: so the shuffle compresses them to little more than the hash.
+    """
     back = np.argsort(chosen)
     chosen, known, asks = chosen[back], known[back], asks[back]
     text, at = text[chosen], at[chosen]
     own = mix(hashes[chosen] ^ mix(key[text].view(np.uint64) + at.astype(np.uint64)))
-    columns = {"hash": np.where(asks, hashes[chosen], own).view(np.int64), "key": key[text]}
-    columns |= {} if doc is None else {"doc": doc[text]}
-    return pa.RecordBatch.from_pydict(columns | {"at": at.astype(np.int32), "known": known})
+    columns = {"key": key[text]} | ({} if doc is None else {"doc": doc[text]})
+    columns |= {"hash": np.where(asks, hashes[chosen], own).view(np.int64), "at": at.astype(np.int32), "known": known}
+    return pa.RecordBatch.from_pydict(columns)
