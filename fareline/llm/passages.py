@@ -38,22 +38,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         raise ValueError(f"a window needs at least {PERIOD} words")
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    holders = Window.partitionBy("hash")
+    holders = Window.partitionBy("place")
+    known = F.col("place").bitwiseAND(1) == 1
 
     shared = (
-        docs.mapInArrow(lambda x: _anchors(x, window), "key long, hash long, at int, known boolean")
+        docs.mapInArrow(lambda x: _anchors(x, window), "key long, place long")
         .withColumn("shared", F.min("key").over(holders) < F.max("key").over(holders))
-        .where("known or shared")
+        .where(known | F.col("shared"))
         .groupBy("key")
-        .agg(F.collect_set("at").alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
     repeated = (
         docs.join(shared.hint("shuffle_hash"), "key")
-        .mapInArrow(lambda x: _windows(x, window), "key long, doc long, hash long, at int, known boolean")
+        .mapInArrow(lambda x: _windows(x, window), "key long, doc long, place long")
         .withColumn("earliest", F.min("doc").over(holders))
-        .where("known or earliest < doc")
+        .where(known | (F.col("earliest") < F.col("doc")))
         .groupBy("key")
-        .agg(F.collect_set("at").alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
     return docs.join(repeated.hint("shuffle_hash"), "key", "left").mapInArrow(
         lambda x: _cut(x, window), "doc_id long, n_words long, n_removed long, kept_text string"
@@ -78,8 +79,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         start = np.flatnonzero(np.diff(group, prepend=-1))
         keys = key[text[order]]
         known = np.minimum.reduceat(keys, start) < np.maximum.reduceat(keys, start) if len(start) else keys[:0] < 0
-        asks = np.diff(group, prepend=-1) > 0
-        yield _rows(hashes, key, text, places - first[text], order[once], known[group[once]], asks[once])
+        asks = np.diff(group, prepend=-1) > 0  # one of each group
+        yield _rows(_short(hashes), key, text, places - first[text], order[once], known[group[once]], asks[once])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     length = window - PERIOD + 1
     for part in slices(batches):
         words, first = word_hashes(part.column("text"))
-        near = _same_places(sequence_hashes(words, length), first, part.column("places"))
+        near = _same_places(_short(sequence_hashes(words, length)), first, part.column("places"))
         near &= _at_cover(first)
         reach = np.cumsum(np.append(0, near))
         ends = np.minimum(np.arange(len(near)) + PERIOD, len(near))
@@ -141,26 +142,39 @@ def _groups(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.cumsum(new) - 1, new | (np.diff(text[order], prepend=-1) != 0)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """48 bits are enough for anchors: a chance match only means a few more windows to compare."""
+    return hashes >> np.uint64(15)
+
+
+def _rows(hashes, key, text, at, chosen, known, asks, doc=None) -> pa.RecordBatch:
+    """Rows in document order that name places by one number, which the shuffle compresses well.
+
+    A place that asks the other slices is named by its hash, with a last bit of 0.  A place
+    already known to be repeated is named by its word's index in the text and a last bit
+    of 1, below a few bits that spread such rows over the partitions.
+    """
+    asked, told = np.sort(chosen[asks]), np.sort(chosen[known])
+    spread = mix(key[text[told]].view(np.uint64) + at[told].astype(np.uint64)) >> np.uint64(48)
+    index = at[told].astype(np.uint64)
+    place = np.append(hashes[asked] & ~np.uint64(1), spread << np.uint64(33) | index << np.uint64(1) | np.uint64(1))
+    rows = text[np.append(asked, told)]
+    columns = {"key": key[rows]} | ({} if doc is None else {"doc": doc[rows]}) | {"place": place.view(np.int64)}
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def _same_places(hashes: np.ndarray, first: np.ndarray, places: pa.Array) -> np.ndarray:
     """For each word, whether its text has the run of words that starts there at one of the text's given places."""
     counts = places.value_lengths().fill_null(0).to_numpy()
-    at = places.flatten().to_numpy() + np.repeat(first[:-1], counts)
-    own = mix(hashes ^ mix(owners(first)[: len(hashes)].astype(np.uint64)))
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = places.flatten().to_numpy().view(np.uint64)
+    told = place & np.uint64(1) == 1
+    index = (place >> np.uint64(1) & np.uint64(2**32 - 1)).astype(np.int64) + first[text]
+    place = np.where(told, hashes[np.where(told, index, 0)] if len(hashes) else place, place) & ~np.uint64(1)
     out = np.zeros(first[-1], bool)
-    out[: len(own)] = np.isin(own, own[at])
+    out[: len(hashes)] = np.isin(_own(hashes & ~np.uint64(1), owners(first)[: len(hashes)]), _own(place, text))
     return out
 
 
-def _rows(hashes, key, text, at, chosen, known, asks, doc=None) -> pa.RecordBatch:
-    """Rows for the chosen places.  Those that don't ask the other slices get a hash of their own, which keeps groups small.
-
-    Rows are in document order, with what a document's rows share in the first columns and
-    what differs side by side: so the shuffle compresses them to little more than the hash.
-    """
-    back = np.argsort(chosen)
-    chosen, known, asks = chosen[back], known[back], asks[back]
-    text, at = text[chosen], at[chosen]
-    own = mix(hashes[chosen] ^ mix(key[text].view(np.uint64) + at.astype(np.uint64)))
-    columns = {"key": key[text]} | ({} if doc is None else {"doc": doc[text]})
-    columns |= {"hash": np.where(asks, hashes[chosen], own).view(np.int64), "at": at.astype(np.int32), "known": known}
-    return pa.RecordBatch.from_pydict(columns)
+def _own(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    return mix(hashes ^ mix(text.astype(np.uint64)))
