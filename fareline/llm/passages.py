@@ -28,7 +28,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     Short anchors at difference-cover positions find the places that documents share.  Each
     shared anchor is extended to the full windows around it, which are compared by 64-bit
     hash.  Within a slice of documents one holder of an anchor or window stands for all, so
-    a passage that very many documents share stays a small group.
+    a passage that very many documents share stays a small group.  Exact copies of an
+    earlier text repeat all their windows, so theirs aren't compared.
 
     Takes doc_id and text; other columns are ignored.  Returns one row per input row: doc_id,
     n_words, n_removed, kept_text (the kept words joined by one space).  A null text has no
@@ -41,12 +42,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     holders = Window.partitionBy("place")
     known = F.col("place").bitwiseAND(1) == 1
 
+    texts = docs.select("key", F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"), F.struct(F.xxhash64("text"), F.hash("text")).alias("same"))
+    originals = texts.groupBy("same").agg(F.min("doc").alias("original"))
+    copies = texts.join(originals, "same").where("original < doc").select("key", F.lit(True).alias("copy")).distinct()
+
     shared = (
         docs.mapInArrow(lambda x: _anchors(x, window), "key long, place long")
         .withColumn("shared", F.min("key").over(holders) < F.max("key").over(holders))
         .where(known | F.col("shared"))
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
+        .join(copies, "key", "left_anti")
     )
     repeated = (
         docs.join(shared.hint("shuffle_hash"), "key")
@@ -56,7 +62,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )
-    return docs.join(repeated.hint("shuffle_hash"), "key", "left").mapInArrow(
+    found = repeated.join(copies, "key", "full")
+    return docs.join(found.hint("shuffle_hash"), "key", "left").mapInArrow(
         lambda x: _cut(x, window), "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
@@ -110,7 +117,8 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         covered = np.zeros(len(words) + 1, np.int64)
         covered[starts] += 1
         covered[starts + window] -= 1
-        keep = np.cumsum(covered)[:-1] == 0
+        whole_copy = part.column("copy").fill_null(False).to_numpy(zero_copy_only=False) & (np.diff(first) >= window)
+        keep = (np.cumsum(covered)[:-1] == 0) & ~np.repeat(whole_copy, np.diff(first))
         kept_before = np.append(0, np.cumsum(keep))[first]
         data, offsets = text_bytes(part.column("text"))
         kept = [
