@@ -14,6 +14,8 @@ from fareline.llm.storage import cut_lineage
 from fareline.llm.words import mix, owners, sequence_hashes, slices, word_hashes
 
 BANDS, ROWS = 32, 8
+#: How often the members of a bucket are compared with one of them before the rest is compared pair by pair.
+HUB_TURNS = 3
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -22,8 +24,8 @@ def link_near_copies(documents: DataFrame, shingle_words: int = 5, similarity: f
 
     Documents with equal shingle sets form one class.  Every class gets a sketch of fixed
     size, whose bands name candidates.  In each band bucket all members are compared with
-    one of them; members that are still in different groups afterwards are compared with
-    each other.  Each link is confirmed on the full shingle sets (64-bit hashes).
+    one of them, a few times over; members that are still in different groups afterwards are
+    compared with each other.  Each link is confirmed on the full shingle sets (64-bit hashes).
 
     Takes doc_id and text; A-Z count as a-z.  A text shorter than a shingle is one shingle;
     a text without words (or null) has none and is linked with nothing.  Returns one row per
@@ -43,23 +45,25 @@ def link_near_copies(documents: DataFrame, shingle_words: int = 5, similarity: f
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
     members = classes.select("class", "key", "n", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min(F.struct("class", "key", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = cut_lineage(members.join(shared.select("band", "hub"), "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    members = cut_lineage(members.join(shared, "band"))
 
     near = F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent
-    pairs = members.where("class != hub.class").select("class", "key", "n", F.col("hub").alias("other"))
-    links = _confirmed(pairs.where(near).distinct(), docs, shingle_words, percent)
-    groups = connect(links)
-
-    placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    open_bands = placed.groupBy("band").agg((F.min("group") < F.max("group")).alias("open")).where("open").select("band")
-    rest = placed.join(open_bands, "band")
-    others = rest.select("band", F.struct("class", "key", "n").alias("other"), F.col("group").alias("other_group"))
-    pairs = rest.where("class != hub.class").join(others, "band").where(
-        "class < other.class and group != other_group and other.class != hub.class"
-    )
-    more = _confirmed(pairs.where(near).select("class", "key", "n", "other").distinct(), docs, shingle_words, percent)
-    groups = connect(links.union(more))
+    links, groups = None, members.select("class", F.col("class").alias("group")).distinct()
+    for turn in range(HUB_TURNS + 1):
+        placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+        hub = F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "key", "n", "group")).alias("other")
+        bands = placed.groupBy("band").agg(hub, (F.min("group") < F.max("group")).alias("open")).where("open")
+        if turn == HUB_TURNS:
+            rest = cut_lineage(placed.join(bands.select("band"), "band"))
+            others = rest.select("band", F.struct("class", "key", "n", "group").alias("other"))
+            pairs = rest.join(others, "band").where("class < other.class")
+        else:
+            pairs = placed.join(bands.select("band", "other"), "band")
+        pairs = pairs.where(near & (F.col("group") != F.col("other.group"))).select("class", "key", "other.class", "other.key")
+        found = _confirmed(pairs.toDF("class", "key", "other", "other_key").distinct(), docs, shingle_words, percent)
+        links = cut_lineage(found if links is None else links.union(found))
+        groups = connect(links)
 
     placed = sketches.select("doc_id", "n_shingles", "class").join(groups, "class", "left")
     placed = placed.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "class")))
@@ -172,8 +176,8 @@ def _rank(value: np.ndarray) -> np.ndarray:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (class, other.class) whose full shingle sets are similar enough."""
-    pairs = cut_lineage(pairs.select("class", "key", F.col("other.class").alias("other"), F.col("other.key").alias("other_key")))
+    """The pairs (class, other) whose full shingle sets are similar enough."""
+    pairs = cut_lineage(pairs)
     wanted = reduce(DataFrame.union, [pairs.select("key"), pairs.select(F.col("other_key").alias("key"))]).distinct()
     texts = docs.select("key", "text").join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     both = pairs.join(texts, "key").drop("key").join(texts.select(F.col("key").alias("other_key"), F.col("text").alias("other_text")), "other_key")

@@ -81,6 +81,15 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The byte position after each word."""
+    separator = _IS_SEPARATOR[data]
+    after = np.ones(len(data) + 1, bool)
+    after[:-1] = separator
+    after[offsets] = True
+    return np.flatnonzero(after[1:] & ~separator) + 1
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word, and the index of each text's first word (one more entry at the end).
 
