@@ -10,6 +10,7 @@ from fareline.llm.storage import cut_lineage
 # Titles that tell a person's gender, in several languages and two scripts.
 _MALE = "Mr|Herr|Monsieur|Señor|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
+_MOST_DRAWS = 50
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ghp_|sk-|xox[a-z]-)[0-9A-Za-z_-]{12,}+)(?![0-9A-Za-z])",
@@ -79,7 +80,7 @@ def private_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
     """The entities whose first replacement clashes, with the number of the draw that doesn't."""
     drawn = cut_lineage(entities.withColumn("draw", F.lit(0)))
-    while True:
+    for _ in range(_MOST_DRAWS):
         named = drawn.withColumn("surrogate", F.lower(_surrogate(F.col("entity"), F.col("draw"), key)))
         first = named.groupBy("surrogate").agg(F.min(F.struct("draw", "entity"))["entity"].alias("owner"))
         taken = entities.select(F.col("entity").alias("surrogate"), F.lit(True).alias("taken"))
@@ -88,6 +89,7 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
         drawn = cut_lineage(checked.select("entity", (F.col("draw") + clash.cast("int")).alias("draw"), clash.alias("clash")))
         if drawn.where("clash").isEmpty():
             return drawn.where("draw > 0").select("entity", "draw")
+    raise RuntimeError("there are more entities of one form than distinct replacements")
 
 
 def _surrogate(entity: Column, draw: Column, key: str) -> Column:
@@ -118,7 +120,7 @@ def _surrogate(entity: Column, draw: Column, key: str) -> Column:
     return (
         F.when(entity.contains("@"), F.concat(scrambled(F.substring_index(entity, "@", 1)), F.when(upper, F.upper(domain)).otherwise(domain)))
         .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), address)
-        .when(entity.rlike(rf"(?i)^(?:{_MALE}|{_FEMALE})\.? "), _person(entity, pick))
+        .when(entity.rlike(rf"(?iu)^(?:{_MALE}|{_FEMALE})\.? "), _person(entity, pick))
         .when(entity.startswith("+"), scrambled(entity, r"\+\d{1,3}"))
         .otherwise(scrambled(entity, "(?:AKIA|ghp_|sk-|xox[a-z]-)?"))
     )
@@ -135,7 +137,7 @@ def _person(entity: Column, pick) -> Column:
         two = F.size(F.split(entity, " ")) > 2
         return F.when(two, F.concat(choose(_GIVEN[gender, script], -5), F.lit(" "), family)).otherwise(family)
 
-    male, cyrillic = entity.rlike(rf"(?i)^(?:{_MALE})\.? "), entity.rlike(r" \p{IsCyrillic}")
+    male, cyrillic = entity.rlike(rf"(?iu)^(?:{_MALE})\.? "), entity.rlike(r" \p{IsCyrillic}")
     name = (
         F.when(male & cyrillic, named("male", "cyrillic"))
         .when(male, named("male", "latin"))
