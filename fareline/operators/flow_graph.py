@@ -99,6 +99,8 @@ def flow_rank(staged: DataFrame, damping: float = DAMPING, tolerance: float = TO
             done += STEPS_PER_CHECKPOINT
             if normalized_change(y, prev) < tolerance:
                 break
+        else:
+            raise RuntimeError(f"flow rank: not converged after {done} steps")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     total = y.agg(F.sum("y")).first()[0]

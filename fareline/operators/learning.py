@@ -100,6 +100,15 @@ def tip_training_rows(enriched: DataFrame, zones: DataFrame) -> DataFrame:
         F.when(bucket < TRAIN_PERCENT, "train").otherwise("test").alias("split"))
 
 
+# Fitting stops by its tolerance; reaching this many iterations is an error.
+MAX_ITERATIONS = 500
+
+
+def require_converged(iterations: int, what: str) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"{what}: not converged after {iterations} iterations")
+
+
 def tip_pipeline() -> Pipeline:
     """One-hot location, borough, hour and weekday plus distance and fare, into a
     logistic regression."""
@@ -111,7 +120,7 @@ def tip_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=["location_vec", "borough_vec", "hour_vec",
                                           "weekday_vec", "trip_distance", "fare_amount"],
                                outputCol="features", handleInvalid="skip")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS,
                                regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[borough, onehot, assemble, model])
 
@@ -122,6 +131,7 @@ def tip_model_metrics(spark: SparkSession, rows: DataFrame, model_path: str) ->
     majority class of the train split."""
     train = rows.where(F.col("split") == "train")
     fitted = tip_pipeline().fit(train)
+    require_converged(fitted.stages[-1].summary.totalIterations, "tip model")
     fitted.write().overwrite().save(model_path)
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     majority = 1.0 if (train.agg(F.avg("label")).first()[0] or 0.0) >= 0.5 else 0.0
@@ -172,7 +182,8 @@ def zone_clusters(enriched: DataFrame, zones: DataFrame, k: int = CLUSTERS) -> D
     features = weekly_profiles(enriched).checkpoint()
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=CLUSTER_SEED, featuresCol="features",
-                   predictionCol="cluster", maxIter=50).fit(features)
+                   predictionCol="cluster", maxIter=MAX_ITERATIONS).fit(features)
+    require_converged(model.summary.numIter, "zone clusters")
     clustered = model.transform(features).select("pickup_location_id", "trips", "cluster")
     named = join_lookup(clustered, zone_columns(zones, "z_", "zone", "borough"),
                         "pickup_location_id", "z_location_id")
@@ -183,30 +194,31 @@ def zone_clusters(enriched: DataFrame, zones: DataFrame, k: int = CLUSTERS) -> D
 
 # ---------------------------------------------------------------- demand forecast
 
-HISTORY_WEEKS = 4
+HALF_LIFE_WEEKS = 4
 HORIZON_DAYS = 7
 
 
 def demand_forecast(staged: DataFrame, first_day: dt.date, last_day: dt.date,
-                    weeks: int = HISTORY_WEEKS, horizon: int = HORIZON_DAYS) -> DataFrame:
+                    half_life_weeks: float = HALF_LIFE_WEEKS, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Trips per pickup location for each of the ``horizon`` days after ``last_day``.
 
-    The forecast for a day is the mean of that weekday's trips over the last ``weeks``
-    weeks of history (days without trips count as zero).  History is limited to
-    ``[first_day, last_day]``, which keeps stray far-off pickup dates out."""
+    The forecast for a day is the weighted mean of that weekday's trips over the whole
+    history ``[first_day, last_day]``: a week counts half as much as one that is
+    ``half_life_weeks`` later, and days without trips count as zero.  Every location with
+    a trip in the history gets a forecast.  Stray far-off pickup dates are left out."""
     checkpoint_root(staged.sparkSession)
-    start = max(first_day, last_day - dt.timedelta(days=7 * weeks - 1))
     day = pickup_date("pickup_datetime")
     recent = (staged.where(F.col("pickup_location_id").isNotNull()
-                           & (day >= F.lit(start)) & (day <= F.lit(last_day)))
+                           & (day >= F.lit(first_day)) & (day <= F.lit(last_day)))
               .groupBy("pickup_location_id", F.dayofweek(day).alias("dow"))
-              .agg(row_count().alias("trips"))
+              .agg(F.sum(F.pow(F.lit(0.5), F.floor(F.date_diff(F.lit(last_day), day) / 7) / half_life_weeks))
+                   .alias("trips"))
               .checkpoint())  # at most 7 rows per location, used twice below
-    # Occurrences of each weekday (Spark numbering, Sunday 1) in the history window.
-    occurrences: dict[int, int] = {}
-    for i in range((last_day - start).days + 1):
-        w = (start + dt.timedelta(days=i)).isoweekday() % 7 + 1
-        occurrences[w] = occurrences.get(w, 0) + 1
+    # Total weight of each weekday (Spark numbering, Sunday 1) in the history.
+    occurrences: dict[int, float] = {}
+    for i in range((last_day - first_day).days + 1):
+        w = (last_day - dt.timedelta(days=i)).isoweekday() % 7 + 1
+        occurrences[w] = occurrences.get(w, 0.0) + 0.5 ** (i // 7 / half_life_weeks)
     days_of = F.create_map(*[F.lit(x) for kv in sorted(occurrences.items()) for x in kv])
     targets = F.array(*[F.lit(last_day + dt.timedelta(days=i + 1)) for i in range(horizon)])
     grid = (recent.select("pickup_location_id").distinct()
@@ -214,5 +226,5 @@ def demand_forecast(staged: DataFrame, first_day: dt.date, last_day: dt.date,
             .withColumn("dow", F.dayofweek("forecast_date")))
     return (grid.join(recent, ["pickup_location_id", "dow"], "left")
             .select("pickup_location_id", "forecast_date",
-                    (F.coalesce(F.col("trips"), F.lit(0)) / days_of[F.col("dow")])
+                    (F.coalesce(F.col("trips"), F.lit(0.0)) / days_of[F.col("dow")])
                     .cast("double").alias("forecast_trips")))

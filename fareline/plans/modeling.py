@@ -102,7 +102,7 @@ def loaded_day_range(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.
 
 
 def trip_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-week trips per pickup location and day from the last four weeks of history."""
+    """Next-week trips per pickup location and day from the whole loaded history, recent weeks first."""
     first_day, last_day = loaded_day_range(spark, tables_dir)
     return learning.demand_forecast(staged_rows(spark, tables_dir), first_day, last_day)
 

@@ -1,7 +1,7 @@
 """Pickups per location and hour from a live stream, closed after a lateness bound.
 
 Event time is the pickup time.  Each hour window is emitted once the watermark (the
-latest pickup seen, less the lateness bound) passes its end; rows arriving later for
+latest pickup seen, less a day and the lateness bound) passes its end; rows arriving later for
 a closed hour are dropped, so state stays bounded.  Pickups dated after the end of
 their batch's month (plus a day) are treated as clock errors and ignored, because a
 single far-future pickup would otherwise close every hour at once.
@@ -20,6 +20,9 @@ from fareline.streaming.ingest import landed_file_stream
 
 EPOCH = dt.datetime(1970, 1, 1)
 LATENESS_HOURS = 2
+# Pickups up to a day past their batch's month are admitted and may run ahead of all
+# on-time ones by that much, so the watermark waits for it besides the lateness bound.
+STRAY_HOURS = 24
 
 
 def _epoch() -> Column:
@@ -43,7 +46,7 @@ def hourly_pickups(trips: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Da
     events = plausible_pickups(trips).select(
         event_time("tpep_pickup_datetime").alias("event_time"),
         F.col("PULocationID").alias("pickup_location_id"))
-    counts = (events.withWatermark("event_time", f"{lateness_hours} hours")
+    counts = (events.withWatermark("event_time", f"{lateness_hours + STRAY_HOURS} hours")
               .groupBy(F.window("event_time", "1 hour"), "pickup_location_id")
               .agg(F.count(F.lit(1)).alias("pickups")))
     start_us = F.unix_micros(F.col("window.start"))

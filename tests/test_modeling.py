@@ -80,18 +80,21 @@ def test_flow_rank_matches_dense_solution(spark, small, staged_pdf):
         assert got[v].out_trips == int(out[i])
 
 
-def test_demand_forecast_is_same_weekday_mean(spark, small, staged_pdf):
+def test_demand_forecast_is_weighted_same_weekday_mean(spark, small, staged_pdf):
     first, last = loaded_day_range(spark, small)
     got = learning.demand_forecast(staged_rows(spark, small), first, last).toPandas()
-    start = last - dt.timedelta(days=27)
     trips = staged_pdf.dropna(subset=["pickup_datetime", "pickup_location_id"]).copy()
     trips["day"] = trips.pickup_datetime.dt.date
-    recent = trips[(trips.day >= start) & (trips.day <= last)]
+    history = trips[(trips.day >= first) & (trips.day <= last)]
+    assert set(got.pickup_location_id) == set(history.pickup_location_id)
+    weight = lambda day: 0.5 ** ((last - day).days // 7 / 4)
     assert set(got.forecast_date) == {last + dt.timedelta(days=i) for i in range(1, 8)}
     for r in got.sample(min(30, len(got)), random_state=1).itertuples():
-        same = recent[(recent.pickup_location_id == r.pickup_location_id)
-                      & (recent.pickup_datetime.dt.dayofweek == r.forecast_date.weekday())]
-        assert r.forecast_trips == pytest.approx(len(same) / 4)
+        same = history[(history.pickup_location_id == r.pickup_location_id)
+                       & (history.pickup_datetime.dt.dayofweek == r.forecast_date.weekday())]
+        days = [last - dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        total = sum(weight(d) for d in days if d.weekday() == r.forecast_date.weekday())
+        assert r.forecast_trips == pytest.approx(sum(map(weight, same.day)) / total)
 
 
 def test_tip_model_beats_majority_guess_on_held_out_trips(spark, data_root, scratch):
