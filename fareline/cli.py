@@ -2,11 +2,12 @@
 
     python -m fareline validate     --tables DIR --year 2025 --month 3
     python -m fareline ingest       --tables DIR --warehouse ROOT --year 2025 --month 3 [--force]
+    python -m fareline ingest-file  --landing DIR --warehouse ROOT --year 2025 --month 3 [--force]
     python -m fareline load-pending --tables DIR --warehouse ROOT
     python -m fareline build-models --warehouse ROOT
     python -m fareline refresh      --tables DIR --warehouse ROOT
 
-``--tables`` is the folder holding the landed ``trip_records`` table; ``--warehouse`` the
+``--landing`` is the folder with the monthly files as published; ``--tables`` the folder holding the landed ``trip_records`` table; ``--warehouse`` the
 folder holding the fact table, audit log and marts (shared storage on a cluster).
 Each command prints its result rows.
 """
@@ -18,25 +19,27 @@ import argparse
 from fareline.plans.loading import load_pending_months
 from fareline.plans.publishing import build_models, monthly_refresh
 from fareline.plans.quality import validate_month
-from fareline.plans.warehouse import Warehouse, ingest_periods
+from fareline.plans.warehouse import Warehouse, ingest_batch, ingest_periods
 from fareline.session import build_session
 from fareline.sources.fact_table import read_fact_table
-from fareline.sources.tables import landed_trips
+from fareline.sources.tables import landed_trips, monthly_file
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fareline", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("validate", "ingest", "load-pending", "build-models", "refresh"):
+    for name in ("validate", "ingest", "ingest-file", "load-pending", "build-models", "refresh"):
         cmd = sub.add_parser(name)
-        if name != "build-models":
+        if name == "ingest-file":
+            cmd.add_argument("--landing", required=True)
+        elif name != "build-models":
             cmd.add_argument("--tables", required=True)
         if name != "validate":
             cmd.add_argument("--warehouse", required=True)
-        if name in ("validate", "ingest"):
+        if name in ("validate", "ingest", "ingest-file"):
             cmd.add_argument("--year", type=int, required=True)
             cmd.add_argument("--month", type=int, required=True)
-        if name == "ingest":
+        if name in ("ingest", "ingest-file"):
             cmd.add_argument("--force", action="store_true")
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     return p
@@ -54,6 +57,10 @@ def main(argv: list[str] | None = None) -> None:
                                   [(args.year, args.month)], wh, force=args.force)
         for a in attempts or ["already loaded: nothing to do"]:
             print(a)
+    elif args.command == "ingest-file":
+        batch = monthly_file(spark, args.landing, args.year, args.month)
+        print(ingest_batch(spark, batch, args.year, args.month, wh, force=args.force)
+              or "already loaded: nothing to do")
     elif args.command == "load-pending":
         load_pending_months(spark, args.tables, wh).show(truncate=False)
     elif args.command == "build-models":

@@ -45,9 +45,8 @@ def new_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse
 
 
 def partition_rows(spark: SparkSession, wh: Warehouse, year: int, month: int) -> DataFrame:
-    """The stored rows of one fact partition (the read is pruned to that partition)."""
-    return read_fact_table(spark, wh.fact_path).where(
-        (F.col(FACT_PERIOD[0]) == year) & (F.col(FACT_PERIOD[1]) == month))
+    """The stored rows of one fact partition (only its folder is read)."""
+    return read_fact_table(spark, wh.fact_path, (year, month))
 
 
 def ingest_month(spark: SparkSession, tables_dir: str, wh: Warehouse, year: int,

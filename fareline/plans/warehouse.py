@@ -1,30 +1,34 @@
 """Where a warehouse keeps its tables, and the idempotent monthly load.
 
 A warehouse is a folder holding the month-partitioned fact table, the audit log and
-the stored marts.  :func:`ingest_periods` loads any set of landed months the way one
-monthly load does, but in three passes however many months it covers: one grouped
-validation aggregate, one write replacing every passing month's partition, and one
-audit append.  Months already in the fact table are skipped (the fact table, not the
-audit log, is authoritative); a failing month writes nothing and does not stop the
-others; a rerun after a stop repeats only what had not committed.
+the stored marts.  :func:`ingest_periods` loads any set of landed months, oldest first,
+each on its own: validate, replace the month's partition, append its audit row.  Months
+already in the fact table are skipped (the fact table, not the audit log, is
+authoritative); a failing month writes nothing and does not stop the others; a rerun
+after a stop repeats only the month that had not committed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.conform import conform_batch
-from fareline.operators.quality import batch_checks
+from fareline.operators.quality import validation_report
 from fareline.schemas import FACT_PERIOD, FACT_TABLE_NAME, LANDED_PERIOD
-from fareline.sources.audit_log import append_audit_rows, create_audit_log
+from fareline.sources.audit_log import (
+    append_audit_rows,
+    create_audit_log,
+    last_audit_id,
+    note_load,
+    read_load_notes,
+)
 from fareline.sources.fact_table import (
     Period,
-    loaded_periods,
     register_fact_table,
-    stored_counts,
+    stored_month,
     sync_fact_partitions,
     write_partitions,
 )
@@ -49,6 +53,10 @@ class Warehouse:
     def audit_path(self) -> str:
         return f"{self.root}/ingestion_log"
 
+    @property
+    def notes_path(self) -> str:
+        return f"{self.root}/load_notes"
+
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
@@ -73,13 +81,6 @@ def check_month(month: int) -> None:
         raise ValueError(f"month must be between 1 and 12, got {month}")
 
 
-def periods_predicate(periods: list[Period], year_col: str, month_col: str) -> Column:
-    """Rows of any of ``periods``; the ``isin`` on the year reaches the scan."""
-    years = sorted({y for y, _ in periods})
-    keys = sorted({y * 100 + m for y, m in periods})
-    return F.col(year_col).isin(years) & (F.col(year_col) * 100 + F.col(month_col)).isin(keys)
-
-
 def landed_to_fact(landed: DataFrame) -> DataFrame:
     """Landed rows conformed to the fact table and stamped with their batch period."""
     by, bm = LANDED_PERIOD
@@ -89,59 +90,74 @@ def landed_to_fact(landed: DataFrame) -> DataFrame:
 
 def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period] | None,
                    warehouse: Warehouse, force: bool = False,
-                   table_name: str = FACT_TABLE_NAME) -> list[Attempt]:
+                   table_name: str = FACT_TABLE_NAME, origin: str | None = None,
+                   keep_going: bool | None = None) -> list[Attempt]:
     """Load each landed month in ``periods`` into its own fact partition, oldest first;
-    ``periods=None`` loads every month present in ``landed`` (the validation pass finds
-    them, so no separate pass lists them).
+    ``periods=None`` loads every month present in ``landed``.
 
     Without ``force`` a month already in the fact table is skipped and gets no audit
     row.  With ``force`` a passing month replaces whatever its partition held.  Every
-    attempted month gets one audit row: ``success`` with the rows written, or
-    ``failed`` with 0.  Any error while validating or writing records ``failed`` for
-    every attempted month known so far and is raised again."""
-    for _, month in periods or []:
+    attempted month gets one audit row: ``success`` with the rows stored, or ``failed``
+    with 0.  An error fails its own month only; it is raised again when one month was
+    asked for, unless ``keep_going`` says otherwise.  ``origin`` is noted with each load."""
+    wanted = landed_period_list(landed) if periods is None else sorted(set(periods))
+    for _, month in wanted:
         check_month(month)
     create_audit_log(spark, warehouse.audit_path)
+    settle_interrupted_load(spark, warehouse)
     if warehouse.catalog_table:
         register_fact_table(spark, warehouse.fact_path, warehouse.catalog_table)
-    done = set() if force else loaded_periods(spark, warehouse.fact_path)
+    attempts = []
     by, bm = LANDED_PERIOD
-    todo: list[Period] = []
-    if periods is not None:
-        todo = [p for p in sorted(set(periods)) if p not in done]
-        if not todo:
-            return []
+    for year, month in wanted:
+        stored, file_before = stored_month(spark, warehouse.fact_path, (year, month))
+        if stored and not force:
+            continue
+        rows = landed.where((F.col(by) == year) & (F.col(bm) == month))
+        attempt, error = _load_month(spark, rows, (year, month), warehouse, table_name,
+                                     file_before, origin)
+        attempts.append(attempt)
+        if error and not (len(wanted) > 1 if keep_going is None else keep_going):
+            raise error
+    return attempts
+
+
+def _load_month(spark: SparkSession, rows: DataFrame, period: Period, warehouse: Warehouse,
+                table_name: str, file_before: str | None, origin: str | None
+                ) -> tuple[Attempt, Exception | None]:
+    """Validate, write and audit one month.  Whether it succeeded is read from the stored
+    files, so an error after the write has committed does not count as a failed load."""
+    read, failure, error = 0, None, None
     try:
-        candidates = landed if periods is None else landed.where(periods_predicate(todo, by, bm))
-        report = {(r["year"], r["month"]): r for r in batch_checks(candidates).collect()}
-        if periods is None:
-            todo = [p for p in sorted(report) if p not in done]
-            for _, month in todo:
-                check_month(month)
-        passing = [p for p in todo if p in report and report[p]["passed"]]
-        written: dict[Period, int] = {}
-        if passing:
-            write_partitions(landed_to_fact(landed.where(periods_predicate(passing, by, bm))),
-                             warehouse.fact_path)
-            written = stored_counts(spark, warehouse.fact_path, passing)
+        report = validation_report(rows, *period).first()
+        read, failure = report["row_count"], report["failure"]
+        if report["passed"]:
+            note_load(spark, warehouse.notes_path, last_audit_id(spark, warehouse.audit_path) + 1,
+                      table_name, *period, file_before, origin)
+            write_partitions(landed_to_fact(rows), warehouse.fact_path)
             if warehouse.catalog_table:
                 sync_fact_partitions(spark, warehouse.catalog_table)
-    except Exception:
-        append_audit_rows(spark, warehouse.audit_path,
-                          [(table_name, y, m, 0, FAILED) for y, m in todo])
-        raise
-    attempts = []
-    for p in todo:
-        r = report.get(p)
-        read = int(r["row_count"]) if r is not None else 0
-        if p in written:
-            attempts.append(Attempt(p[0], p[1], SUCCESS, read, written[p]))
-        else:
-            attempts.append(Attempt(p[0], p[1], FAILED, read, 0,
-                                    r["failure"] if r is not None else "empty"))
-    append_audit_rows(spark, warehouse.audit_path,
-                      [(table_name, a.year, a.month, a.rows_loaded, a.status) for a in attempts])
-    return attempts
+    except Exception as e:
+        failure, error = f"{type(e).__name__}: {e}", e
+    status, loaded = _outcome(spark, warehouse, period, file_before)
+    append_audit_rows(spark, warehouse.audit_path, [(table_name, *period, loaded, status)])
+    return Attempt(*period, status, read, loaded, failure), error
+
+
+def _outcome(spark: SparkSession, warehouse: Warehouse, period: Period,
+             file_before: str | None) -> tuple[str, int]:
+    stored, file_now = stored_month(spark, warehouse.fact_path, period)
+    return (FAILED, 0) if file_now == file_before else (SUCCESS, stored)
+
+
+def settle_interrupted_load(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Append the audit row of a load that was stopped after it had noted its start."""
+    note = read_load_notes(spark, warehouse.notes_path).orderBy(F.desc("id")).first()
+    if note is None or note["id"] <= last_audit_id(spark, warehouse.audit_path):
+        return
+    period = (note["year"], note["month"])
+    status, loaded = _outcome(spark, warehouse, period, note["file_before"])
+    append_audit_rows(spark, warehouse.audit_path, [(note["table_name"], *period, loaded, status)])
 
 
 def landed_period_list(landed: DataFrame) -> list[Period]:

@@ -8,18 +8,18 @@ the old partition whole and writing no rows replaces nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.schemas import FACT_COLUMNS, FACT_PERIOD, FACT_SCHEMA
+from fareline.sources.tables import read_if_present
 
 Period = tuple[int, int]
 
 
-def _partition_dir(path: str) -> str:
-    return path.rsplit("/", 1)[0]
+def _month_path(root: str, period: Period) -> str:
+    return f"{root}/{FACT_PERIOD[0]}={period[0]}/{FACT_PERIOD[1]}={period[1]}"
 
 
 def _matches_fixed(physical: T.StructType) -> bool:
@@ -27,69 +27,69 @@ def _matches_fixed(physical: T.StructType) -> bool:
                for f in physical.fields if f.name in FACT_SCHEMA.names)
 
 
-def read_fact_table(spark: SparkSession, root: str) -> DataFrame:
-    """All stored months as one relation with the fixed 22-column schema.
+def read_fact_table(spark: SparkSession, root: str, period: Period | None = None) -> DataFrame:
+    """The stored months, or one of them, as one relation with the fixed 22-column schema.
 
-    A missing table reads as empty.  The footers of all files are merged in one
-    distributed pass; when every file stores the fixed types (the usual case) this
-    is a single pruned scan.  Files written with other numeric types for a column
-    (say a ``bigint`` passenger count) cannot be read through one ``double`` schema,
-    so then partitions are grouped by physical schema, each group is scanned with its
-    own schema, cast by name, and the groups are unioned."""
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(root).schema
-    except AnalysisException:
+    A missing table or month reads as empty; for one month only its folder is listed.
+    When every file stores the fixed types (the usual case) this is a single pruned scan.
+    Files written with other numeric types for a column (say a ``bigint`` passenger count)
+    cannot be read through one ``double`` schema, so files are grouped by the types they
+    store, each group is scanned with its own schema and cast, and the groups are unioned."""
+    path = root if period is None else _month_path(root, period)
+    found = read_if_present(spark.read, path)
+    if found is None:
         return spark.createDataFrame([], FACT_SCHEMA)
-    except Exception:
-        return _read_by_schema_groups(spark, root)
-    if _matches_fixed(merged):
-        return spark.read.schema(FACT_SCHEMA).parquet(root)
-    return _read_by_schema_groups(spark, root)
-
-
-def _read_by_schema_groups(spark: SparkSession, root: str) -> DataFrame:
-    by_dir: dict[str, str] = {}
-    for f in spark.read.parquet(root).inputFiles():
-        by_dir.setdefault(_partition_dir(f), f)
-    groups: dict[str, list[str]] = {}
-    for part_dir, sample in by_dir.items():
-        groups.setdefault(spark.read.parquet(sample).schema.simpleString(), []).append(part_dir)
-    parts = []
-    for dirs in groups.values():
-        df = spark.read.option("basePath", root).parquet(*dirs)
-        parts.append(df.select(*[
-            (F.col(c).cast(FACT_SCHEMA[c].dataType) if c in df.columns
-             else F.lit(None).cast(FACT_SCHEMA[c].dataType)).alias(c) for c in FACT_COLUMNS]))
+    groups = _by_stored_types(spark, root, [path], found)
+    if len(groups) == 1 and _matches_fixed(groups[0].schema):
+        return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(path)
+    parts = [g.select(*[(F.col(c) if c in g.columns else F.lit(None)).cast(FACT_SCHEMA[c].dataType).alias(c)
+                        for c in FACT_COLUMNS]) for g in groups]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _period_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    """Only the partition columns of the stored rows (no data column is read, so
-    files with other column types need no special handling); None if absent."""
+def _by_stored_types(spark: SparkSession, root: str, paths: list[str],
+                     listed: DataFrame) -> list[DataFrame]:
+    """One frame for each set of column types found in the files.
+
+    Spark merges the footers of files in a distributed pass and fails if types differ; the
+    list is then halved.  A few odd files among many cost few passes."""
+    reader = spark.read.option("mergeSchema", "true").option("basePath", root)
+
+    def split(files: list[str]) -> dict[str, list[str]]:
+        try:
+            schema = reader.parquet(*files).schema
+            return {",".join(sorted(f"{f.name} {f.dataType.simpleString()}" for f in schema)): files}
+        except Exception:
+            if len(files) == 1:
+                raise
+        half = len(files) // 2
+        groups = split(files[:half])
+        for types, more in split(files[half:]).items():
+            groups[types] = groups.get(types, []) + more
+        return groups
+
     try:
-        return spark.read.parquet(root).select(*FACT_PERIOD)
-    except AnalysisException:
-        return None
+        return [reader.parquet(*paths)]
+    except Exception:
+        return [reader.parquet(*files) for files in split(sorted(listed.inputFiles())).values()]
 
 
-def loaded_periods(spark: SparkSession, root: str) -> set[Period]:
-    """Periods that hold at least one stored row.
+def stored_month(spark: SparkSession, root: str, period: Period) -> tuple[int, str | None]:
+    """Rows stored for a month, and the name of its first file, which every write changes.
 
-    Only partition values are read, so the cost is a listing plus footers, never data."""
-    periods = _period_rows(spark, root)
-    if periods is None:
-        return set()
-    return {(r[0], r[1]) for r in periods.groupBy(*FACT_PERIOD).count().collect()}
+    Only the month's own folder is listed, and only footers are read."""
+    rows = read_if_present(spark.read, _month_path(root, period))
+    if rows is None:
+        return 0, None
+    return rows.count(), min(rows.inputFiles()).rsplit("/", 1)[-1]
 
 
 def is_loaded(spark: SparkSession, root: str, year: int, month: int) -> bool:
-    """Whether the fact table holds any row of (year, month); pruned to that partition."""
-    fact = read_fact_table(spark, root)
-    return not fact.where((F.col(FACT_PERIOD[0]) == year)
-                          & (F.col(FACT_PERIOD[1]) == month)).isEmpty()
+    """Whether the fact table holds any row of (year, month)."""
+    return stored_month(spark, root, (year, month))[0] > 0
 
 
 def write_partitions(rows: DataFrame, root: str) -> None:
@@ -103,18 +103,6 @@ def write_partitions(rows: DataFrame, root: str) -> None:
         .parquet(root))
 
 
-def stored_counts(spark: SparkSession, root: str, periods: list[Period]) -> dict[Period, int]:
-    """Rows stored in each of ``periods``; partition pruning plus Parquet footers, so no
-    data column is read."""
-    rows = _period_rows(spark, root)
-    got: dict[Period, int] = {}
-    if rows is not None:
-        years = sorted({y for y, _ in periods})
-        counted = rows.where(F.col(FACT_PERIOD[0]).isin(years)).groupBy(*FACT_PERIOD).count()
-        got = {(r[0], r[1]): int(r[2]) for r in counted.collect()}
-    return {p: got.get(p, 0) for p in periods}
-
-
 def register_fact_table(spark: SparkSession, root: str, name: str) -> None:
     """Create the catalog table ``name`` over the files at ``root`` if it is absent
     (partitioned by load period), so the fact table can also be queried by name."""

@@ -8,7 +8,8 @@ the existing load audit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.schemas import FACT_PERIOD, LANDED_PERIOD, PUBLISHER_COLUMNS
@@ -18,6 +19,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``; None when the folder is missing or holds no file.
+    Any other fault, such as missing access rights, is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def monthly_file(spark: SparkSession, landing_dir: str, year: int, month: int) -> DataFrame:
+    """One month's trip file as published, with the columns and types it has."""
+    return spark.read.parquet(f"{landing_dir.rstrip('/')}/yellow_tripdata_{year}-{month:02d}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 

@@ -1,20 +1,25 @@
 """Continuous ingestion of monthly batch files as they land.
 
-Each landed batch arrives whole as one file; the stream takes one file per trigger
-and hands it to the same idempotent monthly load as batch ingestion: validate, skip a
-month already in the fact table, replace the month's partition, append an audit row.
-Progress is kept in the checkpoint folder, so a restarted stream continues after the
-last committed file.  A micro-batch replayed after a crash finds its month already
-in the fact table (if its write had committed) or rewrites the same partition, so no
-month is written twice or left half written.
+The stream carries the names of new files; their rows go through the same idempotent
+monthly load as batch ingestion, each file read with the schema it has.  All files of a
+month that have landed when the stream looks form one batch.  A file that arrives for a
+month loaded earlier is not added to it: it gets a ``failed`` audit row, and a forced
+reload takes it in.  Progress is kept in the checkpoint folder.  When a trigger is
+repeated after a crash, the months that it had stored are skipped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.plans.warehouse import Warehouse, ingest_periods
-from fareline.schemas import LANDED_SCHEMA
+from fareline.operators.quality import missing_required
+from fareline.plans.warehouse import FAILED, Warehouse, ingest_periods, settle_interrupted_load
+from fareline.schemas import FACT_TABLE_NAME, LANDED_PERIOD, LANDED_SCHEMA
+from fareline.sources.audit_log import append_audit_rows, create_audit_log, read_load_notes
+from fareline.sources.fact_table import is_loaded
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1
@@ -25,17 +30,46 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
             .parquet(landing_dir))
 
 
+def read_batch_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The rows of a month's files, columns matched by name.  A required column that any
+    file lacks is left out, so that validation reports it."""
+    frames = [spark.read.parquet(f) for f in sorted(files)]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.drop(*{c for f in frames for c in missing_required(f.columns)})
+
+
+def load_landed_files(spark: SparkSession, names: DataFrame, warehouse: Warehouse,
+                      origin: str) -> None:
+    """Load the months of new files (``batch_year``, ``batch_month``, ``file``), oldest first.
+
+    ``origin`` names the trigger: months that it stored before a crash are skipped."""
+    months: dict[tuple[int, int], list[str]] = {}
+    for year, month, file in names.distinct().collect():
+        months.setdefault((year, month), []).append(file)
+    create_audit_log(spark, warehouse.audit_path)
+    settle_interrupted_load(spark, warehouse)
+    notes = read_load_notes(spark, warehouse.notes_path).where(F.col("origin") == origin)
+    begun = {(r["year"], r["month"]) for r in notes.collect()}
+    for period in sorted(months):
+        if not is_loaded(spark, warehouse.fact_path, *period):
+            ingest_periods(spark, read_batch_files(spark, months[period]), [period], warehouse,
+                           origin=origin, keep_going=True)
+        elif period not in begun:
+            append_audit_rows(spark, warehouse.audit_path, [(FACT_TABLE_NAME, *period, 0, FAILED)])
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-                  checkpoint_dir: str, files_per_trigger: int = 1,
-                  available_now: bool = True):
+                  checkpoint_dir: str, available_now: bool = True):
     """Start the ingestion stream; with ``available_now`` it stops once every landed
     file is processed and the call waits for it."""
+    period = [f for f in LANDED_SCHEMA if f.name in LANDED_PERIOD]
+    names = (spark.readStream.schema(type(LANDED_SCHEMA)(period)).parquet(landing_dir)
+             .select(*LANDED_PERIOD, F.col("_metadata.file_path").alias("file")))
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        ingest_periods(spark, batch, None, warehouse)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_landed_files(batch.sparkSession, batch, warehouse, f"{checkpoint_dir}#{batch_id}")
 
-    writer = (landed_file_stream(spark, landing_dir, files_per_trigger).writeStream
-              .foreachBatch(load).option("checkpointLocation", checkpoint_dir))
+    writer = names.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.conform import conform_batch
+from fareline.plans import warehouse
 from fareline.plans.warehouse import Warehouse, ingest_batch, ingest_periods
 from fareline.schemas import FACT_COLUMNS, PUBLISHER_COLUMNS
 from fareline.sources.audit_log import append_audit_rows, create_audit_log, read_audit_log
 from fareline.sources.fact_table import read_fact_table, write_partitions
+from fareline.sources.tables import monthly_file
 from tests.trips import NAN, frame, trip
 
 
@@ -75,6 +77,52 @@ def test_failed_write_keeps_old_partition_and_audits(spark, scratch):
     assert again[0].rows_loaded == 4 and partition_count(spark, wh, 2025, 3) == 4
 
 
+def test_an_unreadable_month_fails_alone(spark, scratch):
+    wh = Warehouse(scratch)
+    rows = [trip(month=m, pickup=f"2025-0{m}-05 10:00:00", fare=-1.0 if m == 2 else 5.0) for m in (1, 2, 3)]
+    # A made-up month whose values cannot be read.
+    landed = frame(spark, rows).withColumn("fare_amount", F.when(
+        F.col("fare_amount") < 0, F.raise_error(F.lit("unreadable"))).otherwise(F.col("fare_amount")))
+    ingest_periods(spark, landed, None, wh)
+    assert audit(spark, wh) == [(2025, 1, 1, "success"), (2025, 2, 0, "failed"), (2025, 3, 1, "success")]
+    mended = ingest_periods(spark, frame(spark, rows[:1] * 2 + [trip(month=2, pickup="2025-02-05 10:00:00")]), None, wh)
+    assert [(a.month, a.status) for a in mended] == [(2, "success")]
+
+
+def test_error_after_the_write_counts_as_loaded(spark, scratch, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("catalog away")
+
+    monkeypatch.setattr(warehouse, "sync_fact_partitions", fail)
+    wh = Warehouse(scratch, catalog_table="fact_" + scratch.rsplit("-", 1)[-1])
+    with pytest.raises(RuntimeError):
+        ingest_periods(spark, frame(spark, [trip()] * 2), [(2025, 3)], wh)
+    assert audit(spark, wh) == [(2025, 3, 2, "success")]
+
+
+@pytest.mark.parametrize("stopped_in, status", [("append_audit_rows", "success"), ("write_partitions", "failed")])
+def test_next_run_audits_a_stopped_load(spark, scratch, monkeypatch, stopped_in, status):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    wh = Warehouse(scratch)
+    landed = frame(spark, [trip()] * 2)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(warehouse, stopped_in, stop)
+        ingest_periods(spark, landed, [(2025, 3)], wh)
+    assert audit(spark, wh) == []
+    ingest_periods(spark, landed, [(2025, 3)], wh)
+    rows = audit(spark, wh)
+    assert rows[0] == (2025, 3, 2 if status == "success" else 0, status)
+    assert rows[-1] == (2025, 3, 2, "success") and len(rows) == (1 if status == "success" else 2)
+
+
+def test_published_monthly_file(spark, scratch):
+    rows = frame(spark, [trip()] * 2).select(*PUBLISHER_COLUMNS)
+    rows.write.parquet(f"{scratch}/yellow_tripdata_2025-03.parquet")
+    assert ingest_batch(spark, monthly_file(spark, scratch, 2025, 3), 2025, 3, Warehouse(f"{scratch}/wh")).rows_loaded == 2
+
+
 def test_forced_reload_replaces_only_its_month(spark, scratch):
     wh = Warehouse(scratch)
     both = frame(spark, [trip()] * 2 + [trip(month=4, pickup="2025-04-02 00:00:00")] * 3)
@@ -112,9 +160,11 @@ def test_fact_scan_tolerates_integer_files(spark, scratch):
     other = (conform_batch(frame(spark, [trip(month=4, pickup="2025-04-01 01:00:00")]))
              .withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
              .withColumn("data_year", F.lit(2025)).withColumn("data_month", F.lit(4)))
-    other.write.mode("overwrite").parquet(f"{wh.fact_path}/data_year=2025/data_month=4")
+    other.drop("data_year", "data_month").write.mode("overwrite").parquet(f"{wh.fact_path}/data_year=2025/data_month=4")
+    other.drop("data_year", "data_month").write.mode("append").parquet(f"{wh.fact_path}/data_year=2025/data_month=3")
     rows = read_fact_table(spark, wh.fact_path).collect()
-    assert len(rows) == 2 and {r.passenger_count for r in rows} == {1.0}
+    assert len(rows) == 3 and {r.passenger_count for r in rows} == {1.0}
+    assert read_fact_table(spark, wh.fact_path, (2025, 3)).count() == 2
 
 
 def test_audit_ids_continue_and_status_is_lowered(spark, scratch):

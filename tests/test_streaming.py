@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from fareline.operators.marts import daily_revenue
 from fareline.operators.staging import enrich_trips, stage_trips
 from fareline.plans.warehouse import Warehouse, ingest_periods, landed_period_list
+from fareline.sources.audit_log import read_audit_log
 from fareline.sources.fact_table import read_fact_table
 from fareline.sources.tables import landed_as_fact
 from fareline.streaming.hourly import hourly_pickups_stream
-from fareline.streaming.ingest import ingest_stream
+from fareline.streaming.ingest import ingest_stream, load_landed_files
 from fareline.streaming.revenue import daily_revenue_stream
 from tests.trips import frame, trip
 
@@ -48,6 +49,30 @@ def test_ingest_stream_survives_a_restart(spark, scratch):
     assert read_fact_table(spark, wh.fact_path).count() == 5
 
 
+def test_stream_reads_each_file_with_its_own_schema(spark, scratch):
+    jan, feb, mar = (frame(spark, [trip(month=m, pickup=f"2025-0{m}-05 10:00:00")] * 2).coalesce(1) for m in (1, 2, 3))
+    jan.drop("PULocationID").write.mode("append").parquet(f"{scratch}/landing")
+    feb.withColumn("passenger_count", F.col("passenger_count").cast("bigint")).write.mode("append").parquet(f"{scratch}/landing")
+    for _ in range(2):
+        mar.write.mode("append").parquet(f"{scratch}/landing")
+    wh = Warehouse(f"{scratch}/wh")
+    ingest_stream(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt")
+    mar.write.mode("append").parquet(f"{scratch}/landing")
+    ingest_stream(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt")
+    got = [(r.month, r.rows_loaded, r.status) for r in read_audit_log(spark, wh.audit_path).orderBy("id").collect()]
+    assert got == [(1, 0, "failed"), (2, 2, "success"), (3, 4, "success"), (3, 0, "failed")]
+
+
+def test_repeated_trigger_adds_no_audit_row(spark, scratch):
+    landed = batches(spark)
+    land(landed, f"{scratch}/landing")
+    names = spark.read.parquet(f"{scratch}/landing").select("batch_year", "batch_month", F.col("_metadata.file_path").alias("file"))
+    wh = Warehouse(f"{scratch}/wh")
+    for _ in range(2):
+        load_landed_files(spark, names.where("batch_month <> 2"), wh, "trigger 0")
+    assert [r.status for r in read_audit_log(spark, wh.audit_path).collect()] == ["success"] * 2
+
+
 def test_stream_daily_mart_equals_batch_mart(spark, small, scratch):
     landed = spark.read.parquet(f"{small}/trip_records.parquet")
     landed.write.option("maxRecordsPerFile", 500).parquet(f"{scratch}/landing")
