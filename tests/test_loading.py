@@ -3,13 +3,18 @@ forced reload and the audit log."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.conform import conform_batch
+from fareline.operators.layout import PICKUP_DAY, read_clustered, write_clustered
 from fareline.plans import warehouse
-from fareline.plans.warehouse import Warehouse, ingest_batch, ingest_periods
+from fareline.plans.warehouse import Warehouse, ingest_batch, ingest_periods, landed_to_fact
 from fareline.schemas import FACT_COLUMNS, PUBLISHER_COLUMNS
+from fareline.session import local_path
 from fareline.sources.audit_log import append_audit_rows, create_audit_log, read_audit_log
 from fareline.sources.fact_table import read_fact_table, write_partitions
 from fareline.sources.tables import monthly_file
@@ -198,34 +203,32 @@ def test_parquet_table_replaced_with_empty(spark, scratch):
     assert back.count() == 0 and back.schema.simpleString() == rows.schema.simpleString()
 
 
-def test_clustered_layout_keeps_months_and_narrow_file_ranges(spark, small, scratch):
-    import pyarrow.parquet as pq
-
-    from fareline.operators.layout import PICKUP_DAY, read_clustered, write_clustered
-    from fareline.plans.warehouse import landed_to_fact
-    from fareline.session import local_path
-    from fareline.sources.tables import landed_trips
-
-    fact = landed_to_fact(landed_trips(spark, small))
-    write_clustered(fact, f"{scratch}/fact", rows_per_file=100)
+def test_clustered_layout_lets_every_lookup_skip_files(spark, scratch):
+    # Made-up trips of one month; a third start at one busy location.
+    spread = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(200))
+    fact = (landed_to_fact(frame(spark, [trip()])).crossJoin(spark.range(12_800))
+            .withColumn("PULocationID", F.when(F.col("id") % 3 == 0, 132).otherwise(spread))
+            .withColumn("DOLocationID", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(200)))
+            .withColumn("payment_type", F.when(F.col("id") % 10 < 7, 1).otherwise(F.col("id") % 10 - 5))
+            .withColumn("tpep_pickup_datetime", (F.lit("2025-03-01").cast("timestamp_ntz") + F.make_dt_interval(
+                hours=F.pmod(F.xxhash64("id", F.lit(3)), F.lit(744)).cast("int")))))
+    write_clustered(fact, f"{scratch}/fact", rows_per_file=200)
     back = read_clustered(spark, f"{scratch}/fact")
-    assert back.columns == FACT_COLUMNS and back.count() == fact.count()
-    files = [f for f in spark.read.parquet(f"{scratch}/fact").inputFiles()
-             if "data_year=2025/data_month=3/" in f]
-    ranges = []
-    for f in files:
-        meta = pq.ParquetFile(local_path(f)).metadata
-        col = [i for i in range(meta.num_columns)
-               if meta.schema.column(i).name == PICKUP_DAY][0]
-        stats = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
-        lows = [s.min for s in stats if s is not None and s.has_min_max]
-        highs = [s.max for s in stats if s is not None and s.has_min_max]
-        if lows:
-            ranges.append((min(lows), max(highs)))
-    assert len(files) >= 2
-    ranges.sort()
-    # Range partitioning by day: consecutive files overlap at most on a boundary day.
-    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert back.columns == FACT_COLUMNS and back.count() == 12_800
+    files = [pq.ParquetFile(local_path(f)).metadata
+             for f in spark.read.parquet(f"{scratch}/fact").inputFiles()]
+    assert len(files) >= 60
+
+    def opened(column, value):
+        at = files[0].schema.names.index(column)
+        stats = [m.row_group(g).column(at).statistics for m in files for g in range(m.num_row_groups)]
+        return sum(s.min <= value <= s.max for s in stats) / len(files)
+
+    assert opened(PICKUP_DAY, dt.date(2025, 3, 10)) < 0.5
+    assert opened("PULocationID", 20) < 0.5
+    assert opened("DOLocationID", 20) < 0.7
+    assert opened("payment_type", 3) < 0.7
+    assert max(m.num_rows for m in files) < 1_000
 
 
 def test_conform_by_name(spark):
