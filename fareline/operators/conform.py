@@ -2,7 +2,7 @@
 
 Columns are matched by name, never by position: a batch whose columns are reordered,
 partly absent or stored with other numeric types conforms to the same rows.  NaN and
-empty strings become NULL, as the fact table stores them.
+empty strings become NULL, as the fact table stores them.  A code with a fraction fails.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ def _conformed(df: DataFrame, name: str, target: T.DataType) -> Column:
         col = null_if_empty(col.cast(target))
     elif isinstance(target, T.LongType) and isinstance(source, (T.FloatType, T.DoubleType,
                                                                   T.StringType)):
-        col = col.cast("double").cast(target)
+        number = col.cast("double")
+        broken = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), number.cast("string")))
+        col = F.when(number != F.rint(number), broken).otherwise(number.cast(target))
     else:
         col = col.cast(target)
     return col.alias(name)

@@ -30,10 +30,14 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
             .parquet(landing_dir))
 
 
-def read_batch_files(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The rows of a month's files, columns matched by name.  A required column that any
-    file lacks is left out, so that validation reports it."""
-    frames = [spark.read.parquet(f) for f in sorted(files)]
+def read_batch_files(spark: SparkSession, files: list[str], year: int, month: int) -> DataFrame:
+    """The rows of a month in its files, columns matched by name.  A required column that
+    any file lacks is left out, so that validation reports it.  A file in a folder named for
+    its month need not hold the month's columns itself."""
+    period = dict(zip(LANDED_PERIOD, (year, month)))
+    found = [spark.read.parquet(f) for f in sorted(files)]
+    frames = [f.withColumns({c: F.lit(v) for c, v in period.items() if c not in f.columns})
+              for f in found]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return rows.drop(*{c for f in frames for c in missing_required(f.columns)})
 
@@ -52,8 +56,8 @@ def load_landed_files(spark: SparkSession, names: DataFrame, warehouse: Warehous
     begun = {(r["year"], r["month"]) for r in notes.collect()}
     for period in sorted(months):
         if not is_loaded(spark, warehouse.fact_path, *period):
-            ingest_periods(spark, read_batch_files(spark, months[period]), [period], warehouse,
-                           origin=origin, keep_going=True)
+            ingest_periods(spark, read_batch_files(spark, months[period], *period), [period],
+                           warehouse, origin=origin, keep_going=True)
         elif period not in begun:
             append_audit_rows(spark, warehouse.audit_path, [(FACT_TABLE_NAME, *period, 0, FAILED)])
 

@@ -244,3 +244,11 @@ def test_conform_by_name(spark):
         assert got[0].fare_amount is None and got[1].PULocationID == 10
     assert conform_batch(shuffled).schema["PULocationID"].dataType.simpleString() == "bigint"
     assert conform_batch(shuffled).where(F.col("cbd_congestion_fee").isNull()).count() == 2
+
+
+def test_code_with_a_fraction_fails(spark):
+    batch = frame(spark, [trip()]).withColumn("payment_type", F.lit(1.5))
+    with pytest.raises(Exception, match="payment_type is not a whole number"):
+        conform_batch(batch).collect()
+    whole = batch.withColumn("payment_type", F.lit(2.0)).withColumn("VendorID", F.lit(None).cast("double"))
+    assert [(r.payment_type, r.VendorID) for r in conform_batch(whole).collect()] == [(2, None)]

@@ -63,6 +63,13 @@ def test_stream_reads_each_file_with_its_own_schema(spark, scratch):
     assert got == [(1, 0, "failed"), (2, 2, "success"), (3, 4, "success"), (3, 0, "failed")]
 
 
+def test_stream_of_files_in_month_folders(spark, scratch):
+    batches(spark).write.partitionBy("batch_year", "batch_month").parquet(f"{scratch}/landing")
+    wh = Warehouse(f"{scratch}/wh")
+    ingest_stream(spark, f"{scratch}/landing", wh, f"{scratch}/ckpt")
+    assert read_fact_table(spark, wh.fact_path).count() == 5
+
+
 def test_repeated_trigger_adds_no_audit_row(spark, scratch):
     landed = batches(spark)
     land(landed, f"{scratch}/landing")
