@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,10 @@ from fareline.llm.storage import cut_lineage
 from fareline.llm.words import mix, owners, sequence_hashes, slices, word_hashes
 
 BANDS, ROWS = 32, 8
-#: How often the members of a bucket are compared with one of them before the rest is compared pair by pair.
-HUB_TURNS = 3
+#: How often the members of a bucket are compared with one of them before the rest is compared in blocks.
+HUB_TURNS = 2
+#: Shingles that one side of a block holds, each text counted as a thousand more.
+BLOCK_SHINGLES = 1_000_000
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -24,8 +25,9 @@ def link_near_copies(documents: DataFrame, shingle_words: int = 5, similarity: f
 
     Documents with equal shingle sets form one class.  Every class gets a sketch of fixed
     size, whose bands name candidates.  In each band bucket all members are compared with
-    one of them, a few times over; members that are still in different groups afterwards are
-    compared with each other.  Each link is confirmed on the full shingle sets (64-bit hashes).
+    one of them, a few times over.  Where a bucket still holds several groups afterwards, the
+    members outside its largest group are compared with all others, in blocks of bounded
+    size.  Each link is confirmed on the full shingle sets (64-bit hashes).
 
     Takes doc_id and text; A-Z count as a-z.  A text shorter than a shingle is one shingle;
     a text without words (or null) has none and is linked with nothing.  Returns one row per
@@ -52,16 +54,14 @@ def link_near_copies(documents: DataFrame, shingle_words: int = 5, similarity: f
     links, groups = None, members.select("class", F.col("class").alias("group")).distinct()
     for turn in range(HUB_TURNS + 1):
         placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-        hub = F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "key", "n", "group")).alias("other")
-        bands = placed.groupBy("band").agg(hub, (F.min("group") < F.max("group")).alias("open")).where("open")
-        if turn == HUB_TURNS:
-            rest = cut_lineage(placed.join(bands.select("band"), "band"))
-            others = rest.select("band", F.struct("class", "key", "n", "group").alias("other"))
-            pairs = rest.join(others, "band").where("class < other.class")
+        if turn < HUB_TURNS:
+            hub = F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class", "key", "n", "group")).alias("other")
+            bands = placed.groupBy("band").agg(hub, (F.min("group") < F.max("group")).alias("open")).where("open")
+            pairs = placed.join(bands.select("band", "other"), "band").where(near & (F.col("group") != F.col("other.group")))
+            pairs = pairs.select("class", "key", "other.class", "other.key").toDF("class", "key", "other", "other_key")
+            found = _confirmed(pairs.distinct(), docs, shingle_words, percent)
         else:
-            pairs = placed.join(bands.select("band", "other"), "band")
-        pairs = pairs.where(near & (F.col("group") != F.col("other.group"))).select("class", "key", "other.class", "other.key")
-        found = _confirmed(pairs.toDF("class", "key", "other", "other_key").distinct(), docs, shingle_words, percent)
+            found = _linked_in_blocks(placed, docs, shingle_words, percent)
         links = cut_lineage(found if links is None else links.union(found))
         groups = connect(links)
 
@@ -175,11 +175,69 @@ def _rank(value: np.ndarray) -> np.ndarray:
     return mix(value) >> np.uint64(1)
 
 
+def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row (key, text) for each of the keys."""
+    return docs.select("key", "text").join(keys.distinct().hint("shuffle_hash"), "key").dropDuplicates(["key"])
+
+
+def _linked_in_blocks(placed: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs (class, other) that connect what is similar across the groups of each bucket.
+
+    The members outside a bucket's largest group ask, all members answer.  Either side is
+    dealt into blocks, and each block of askers meets each block of answers in one group of
+    rows.  Members of the largest group never ask, so one large group costs no more than its size.
+    """
+    weight = F.sum(F.col("n") + 1000).alias("weight")
+    sizes = placed.groupBy("band", "group").agg(weight)
+    largest = F.max(F.struct("weight", "group")).alias("largest")
+    bands = sizes.groupBy("band").agg(largest, F.sum("weight").alias("weight"), F.count("*").alias("groups")).where("groups > 1")
+    blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES)
+    bands = bands.select("band", "largest.group", blocks(F.col("weight") - F.col("largest.weight")).alias("asking"), blocks(F.col("weight")).alias("answering"))
+    dealt = cut_lineage(placed.join(bands.withColumnRenamed("group", "largest"), "band"))
+
+    own = lambda count: F.pmod(F.xxhash64("class"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    asking = dealt.where("group != largest").select("band", "class", "key", F.lit(True).alias("asks"), own("asking").alias("a"), every("answering").alias("b"))
+    answering = dealt.select("band", "class", "key", F.lit(False).alias("asks"), every("asking").alias("a"), own("answering").alias("b"))
+    rows = asking.union(answering).join(_texts(docs, dealt.select("key")), "key").drop("key")
+    return rows.groupBy("band", "a", "b").applyInArrow(lambda block: _linked(block, length, percent), "class long, other long").distinct()
+
+
+def _linked(block: pa.Table, length: int, percent: int) -> pa.Table:
+    """Each text that is similar to others, with one text of its connected group in this block."""
+    asks = block.column("asks").to_numpy()
+    name = block.column("class").to_numpy()
+    hashes, row = _shingles(block.column("text").combine_chunks(), length)
+    n = np.bincount(row, minlength=len(name))
+    _, item = np.unique(hashes, return_inverse=True)
+    order = np.argsort(item, kind="stable")
+    item, row = item[order], row[order]
+    common = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+    different = int(item[-1]) + 1
+    width = min(different, max(1, (4 << 20) // len(name)))
+    for start in range(0, different, width):
+        part = slice(*np.searchsorted(item, (start, start + width)))
+        held = np.zeros((len(name), width), np.float32)
+        held[row[part], item[part] - start] = 1
+        common += held[asks] @ held[~asks].T
+    similar = 100 * common >= percent * (n[asks][:, None] + n[~asks] - common)
+
+    last = similar.shape[1]
+    group, before = np.arange(last), None
+    while before is None or (group != before).any():
+        before = group
+        asked = np.where(similar, group, last).min(axis=1, initial=last)
+        group = np.minimum(group, np.where(similar, asked[:, None], last).min(axis=0, initial=last))
+    found = asked < last
+    left = np.concatenate([name[asks][found], name[~asks]])
+    right = name[~asks][np.concatenate([asked[found], group])]
+    return pa.table({"class": left[left != right], "other": right[left != right]})
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (class, other) whose full shingle sets are similar enough."""
     pairs = cut_lineage(pairs)
-    wanted = reduce(DataFrame.union, [pairs.select("key"), pairs.select(F.col("other_key").alias("key"))]).distinct()
-    texts = docs.select("key", "text").join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    texts = _texts(docs, pairs.select("key").union(pairs.select("other_key")))
     both = pairs.join(texts, "key").drop("key").join(texts.select(F.col("key").alias("other_key"), F.col("text").alias("other_text")), "other_key")
     return both.select("class", "other", "text", "other_text").mapInArrow(
         lambda x: _similar(x, length, percent), "class long, other long"
