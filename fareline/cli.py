@@ -4,23 +4,28 @@
     python -m fareline ingest       --tables DIR --warehouse ROOT --year 2025 --month 3 [--force]
     python -m fareline ingest-file  --landing DIR --warehouse ROOT --year 2025 --month 3 [--force]
     python -m fareline load-pending --tables DIR --warehouse ROOT
-    python -m fareline build-models --warehouse ROOT
-    python -m fareline refresh      --tables DIR --warehouse ROOT
+    python -m fareline build-models --warehouse ROOT [--register]
+    python -m fareline refresh      --tables DIR --warehouse ROOT [--register]
+    python -m fareline load-csv     --files PATH --url JDBC_URL --table NAME
 
 ``--landing`` is the folder with the monthly files as published; ``--tables`` the folder holding the landed ``trip_records`` table; ``--warehouse`` the
 folder holding the fact table, audit log and marts (shared storage on a cluster).
-Each command prints its result rows.
+``--register`` makes the stored marts known by name in the session's catalog; ``load-csv``
+replaces a database table with the rows of gzip CSV files.  Each command prints its result rows.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from fareline.operators.publishing import DAILY_MART, LOCATION_MART, register_table
+from fareline.plans.legacy import load_csv_batch
 from fareline.plans.loading import load_pending_months
 from fareline.plans.publishing import build_models, monthly_refresh
 from fareline.plans.quality import validate_month
 from fareline.plans.warehouse import Warehouse, ingest_batch, ingest_periods
 from fareline.session import build_session
+from fareline.sources.csv_release import read_csv_release
 from fareline.sources.fact_table import read_fact_table
 from fareline.sources.tables import landed_trips, monthly_file
 
@@ -28,8 +33,12 @@ from fareline.sources.tables import landed_trips, monthly_file
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fareline", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("validate", "ingest", "ingest-file", "load-pending", "build-models", "refresh"):
+    for name in ("validate", "ingest", "ingest-file", "load-pending", "build-models", "refresh", "load-csv"):
         cmd = sub.add_parser(name)
+        if name == "load-csv":
+            for option in ("--files", "--url", "--table"):
+                cmd.add_argument(option, required=True)
+            continue
         if name == "ingest-file":
             cmd.add_argument("--landing", required=True)
         elif name != "build-models":
@@ -41,6 +50,8 @@ def parser() -> argparse.ArgumentParser:
             cmd.add_argument("--month", type=int, required=True)
         if name in ("ingest", "ingest-file"):
             cmd.add_argument("--force", action="store_true")
+        if name in ("build-models", "refresh"):
+            cmd.add_argument("--register", action="store_true")
     p.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     return p
 
@@ -51,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "validate":
         validate_month(spark, args.tables, args.year, args.month).show(truncate=False)
         return
+    if args.command == "load-csv":
+        table = load_csv_batch(spark, read_csv_release(spark, args.files), args.url, args.table)
+        print(f"{table.count()} rows in {args.table}")
+        return
     wh = Warehouse(args.warehouse)
     if args.command == "ingest":
         attempts = ingest_periods(spark, landed_trips(spark, args.tables),
@@ -67,3 +82,6 @@ def main(argv: list[str] | None = None) -> None:
         build_models(spark, read_fact_table(spark, wh.fact_path), wh).show(truncate=False)
     elif args.command == "refresh":
         monthly_refresh(spark, args.tables, wh).show(truncate=False)
+    if getattr(args, "register", False):
+        for name in (DAILY_MART, LOCATION_MART):
+            register_table(spark, name, wh.mart_path(name))

@@ -81,28 +81,25 @@ def flow_rank(staged: DataFrame, damping: float = DAMPING, tolerance: float = TO
                   .repartition(parts, "id")).checkpoint()
     zeros = nodes.select("id", F.lit(0.0).alias("inflow"))
     base = 1.0 / n
-    y = nodes.select("id", F.lit(base).alias("y"))
-    # Adaptive re-planning only adds latency to these tiny, fixed-shape stages.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        done = 0
-        while done < max_iterations:
-            prev = y
-            for _ in range(STEPS_PER_CHECKPOINT):
-                flow = (transition.join(y, "id")
-                        .select(F.col("dst").alias("id"),
-                                (F.col("p") * F.col("y")).alias("inflow")))
-                y = (flow.unionByName(zeros).repartition(parts, "id").groupBy("id")
-                     .agg((F.lit(damping) * F.sum("inflow") + F.lit(base)).alias("y")))
-            y = y.checkpoint()
-            done += STEPS_PER_CHECKPOINT
-            if normalized_change(y, prev) < tolerance:
-                break
-        else:
-            raise RuntimeError(f"flow rank: not converged after {done} steps")
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # Each location's share of incoming trips is close to its score, up to the common factor.
+    arriving = F.coalesce("in_trips", F.lit(0)) / F.lit(links.agg(F.sum("weight")).first()[0])
+    y = (nodes.join(in_w, "id", "left")
+         .select("id", (arriving * damping / (1 - damping) + F.lit(base)).alias("y")))
+    done = 0
+    while done < max_iterations:
+        prev = y
+        for _ in range(STEPS_PER_CHECKPOINT):
+            flow = (transition.join(y, "id")
+                    .select(F.col("dst").alias("id"),
+                            (F.col("p") * F.col("y")).alias("inflow")))
+            y = (flow.unionByName(zeros).repartition(parts, "id").groupBy("id")
+                 .agg((F.lit(damping) * F.sum("inflow") + F.lit(base)).alias("y")))
+        y = y.checkpoint()
+        done += STEPS_PER_CHECKPOINT
+        if normalized_change(y, prev) < tolerance:
+            break
+    else:
+        raise RuntimeError(f"flow rank: not converged after {done} steps")
     total = y.agg(F.sum("y")).first()[0]
     return (y.join(out_w, "id", "left").join(in_w, "id", "left")
             .select(F.col("id").alias("location_id"), (F.col("y") / F.lit(total)).alias("score"),

@@ -14,6 +14,7 @@ from fareline.functions import pickup_date
 from fareline.operators.lookup import bounded_broadcast
 from fareline.operators.marts import daily_revenue, location_summary
 from fareline.operators.staging import enrich_trips, stage_trips
+from fareline.session import checkpoint_root
 
 STAGING_VIEW = "stg_yellow_taxi"
 ENRICHED_VIEW = "int_trips_enriched"
@@ -41,6 +42,13 @@ def store_marts(enriched: DataFrame, daily_path: str, location_path: str) -> Non
     store_table(location_summary(enriched, ordered=False), location_path)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the stored table at ``path`` known by name in the current database.  With a
+    persistent catalog, later sessions find it too."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(f"`{name}`")
+
+
 def touched_dates(new_batch_staged: DataFrame) -> DataFrame:
     """Distinct pickup dates (NULL included) of a new batch's staged rows."""
     return new_batch_staged.select(pickup_date("pickup_datetime").alias("pickup_date")).distinct()
@@ -51,12 +59,13 @@ def upsert_daily_mart(spark: SparkSession, stored_path: str, fact_enriched: Data
     """Recompute the daily mart for the ``touched`` dates only and replace those rows.
 
     Only fact rows of the touched dates are aggregated: a semi-join against the set of
-    touched dates (at most one row per calendar day), broadcast after a size check so
-    a date holding many trips is never concentrated in one task.  Rows of other dates are copied
+    touched dates (at most one row per calendar day), stored once and broadcast after a
+    size check so a date holding many trips is never concentrated in one task.  Rows of other dates are copied
     unchanged.  The new contents are first written to ``staging_path`` (cutting the
     read of the stored table from the rewrite), then replace the stored table."""
     stored = spark.read.parquet(stored_path)
-    dates = bounded_broadcast(touched)
+    checkpoint_root(spark)
+    dates = bounded_broadcast(touched.checkpoint())
     affected = fact_enriched.withColumn("_d", pickup_date("pickup_datetime")).join(
         dates, F.col("_d").eqNullSafe(dates["pickup_date"]), "left_semi").drop("_d")
     recomputed = daily_revenue(affected, ordered=False)

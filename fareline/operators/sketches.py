@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import pickup_date, row_count
 from fareline.operators.lookup import bounded_broadcast
+from fareline.session import checkpoint_root
 
 # Rank error of the quantile summary is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -58,10 +59,12 @@ def fare_per_mile_bounds(staged: DataFrame) -> DataFrame:
 def fare_outliers(staged: DataFrame, bounds: DataFrame) -> DataFrame:
     """Staged trips whose fare per mile lies outside their rate code's band.
 
-    The bounds table has one row per rate code, so it is broadcast after a size check
-    and the trips are never shuffled."""
+    The bounds table has one row per rate code.  It is stored first, so the size check and
+    the join don't compute the quantiles again; then it is broadcast and the trips are never
+    shuffled."""
+    checkpoint_root(staged.sparkSession)
     side = bounded_broadcast(bounds.select(F.col("RatecodeID").alias("b_rate"),
-                                           "low_per_mile", "high_per_mile"))
+                                           "low_per_mile", "high_per_mile").checkpoint())
     per_mile = F.col("fare_amount") / F.col("trip_distance")
     joined = staged.join(side, staged["RatecodeID"].eqNullSafe(side["b_rate"]), "inner")
     return (joined.withColumn("fare_per_mile", per_mile)

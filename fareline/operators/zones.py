@@ -50,16 +50,19 @@ def zone_pair_flows(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def revenue_rollup_borough_zone(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue per (borough, zone), per borough and overall, in one pass.
+    """Trips and revenue per (borough, zone), per borough and overall.
 
+    Trips are aggregated per location first, so the rollup triples only those few rows.
     ``level`` tells rollup rows from data whose borough or zone is NULL."""
-    joined = join_lookup(staged, zone_columns(zones, "z_", "borough", "zone"),
+    located = staged.groupBy("pickup_location_id").agg(
+        row_count().alias("trips"), F.sum("total_amount").alias("total_revenue"))
+    joined = join_lookup(located, zone_columns(zones, "z_", "borough", "zone"),
                          "pickup_location_id", "z_location_id")
     gid = F.grouping_id()
     rolled = joined.rollup(F.col("z_borough").alias("borough"),
                            F.col("z_zone").alias("zone")).agg(
-        gid.alias("_gid"), row_count().alias("trips"),
-        F.sum("total_amount").alias("total_revenue"))
+        gid.alias("_gid"), F.sum("trips").alias("trips"),
+        F.sum("total_revenue").alias("total_revenue"))
     level = (F.when(F.col("_gid") == 0, "zone").when(F.col("_gid") == 1, "borough")
              .otherwise("all"))
     return rolled.select(level.alias("level"), "borough", "zone", "trips", "total_revenue")

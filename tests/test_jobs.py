@@ -72,6 +72,34 @@ def test_command_line_ingest_then_skip(spark, small, scratch, capsys):
     assert read_fact_table(spark, f"{scratch}/yellow_taxi").count() == landed.count()
 
 
+def test_marts_are_known_by_name_in_another_session(spark, small, scratch, capsys):
+    from fareline.cli import main
+
+    main(["ingest", "--tables", small, "--warehouse", scratch, "--year", "2025", "--month", "3"])
+    for _ in range(2):
+        main(["build-models", "--warehouse", scratch, "--register"])
+    try:
+        other = spark.newSession()
+        stored = spark.read.parquet(f"{scratch}/marts/mart_daily_revenue")
+        assert 0 < stored.count() == other.table("mart_daily_revenue").count()
+        assert other.table("mart_borough_summary").count() > 0
+    finally:
+        for name in ("mart_daily_revenue", "mart_borough_summary"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_command_line_loads_csv_files(spark, small, scratch, capsys):
+    from fareline.cli import main
+    from fareline.session import local_path
+    from fareline.sources.jdbc import embedded_derby_url
+
+    rows = read_table(spark, small, "trip_csv_rows")
+    rows.drop("source_file").write.option("header", True).csv(f"{scratch}/csv", compression="gzip")
+    url = embedded_derby_url(local_path(scratch) + "/derby")
+    main(["load-csv", "--files", f"{scratch}/csv", "--url", url, "--table", "trips"])
+    assert f"{rows.count()} rows in trips" in capsys.readouterr().out
+
+
 def test_month_without_rows(spark, small):
     from fareline.plans.quality import validate_month
     from fareline.sources.tables import landed_batch
