@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_HEADLINES = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 # Elements that are never part of an article.
 _LEFT_OUT = frozenset(
     "script style template noscript head title nav footer aside form button select option textarea input iframe object svg canvas audio video dialog menu".split()
@@ -106,15 +108,22 @@ def main_text(html: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    # The article is as high up as its parent's other parts are as dense as the path to the body.
-    top = next((n for n in reversed(path) if n.tag in ("article", "main")), None)
-    if top is None:
-        top = best
-        while top.parent and any(n is not top and n.density >= threshold and n.chars for n in _elements(top.parent)):
-            top = top.parent
+    # The article is the highest element that adds a part to the path to the core.
+    top = next((up for below, up in reversed(list(pairwise(path))) if _adds(up, below, threshold)), best)
     return " ".join("".join(_text(top)).split())
 
 
+def _adds(up: Node, below: Node, threshold: float) -> bool:
+    """Whether an element holds a dense part besides the one below, or a headline before it."""
+    before = True
+    for node in _elements(up):
+        if node is below:
+            before = False
+        elif node.density and (node.density >= threshold or (before and node.tag in _HEADLINES)):
+            return True
+    return False
+
+
 def _elements(node: Node) -> list[Node]:
     return [n for n in node.content if isinstance(n, Node) and not n.beside]
 
@@ -168,8 +177,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The page becomes a tree of elements.  Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts and reader comments are left out by element, role or name.  For
     the others the composite text density is computed: characters per tag, lowered by links.
-    The element whose children have the largest sum of densities is the core of the article;
-    the lowest density on its path to the body tells what else belongs to it.
+    The element whose children have the largest sum of densities is the core of the article.
+    The lowest density on its path to the body is the threshold: the article is the highest
+    element on the path that has another part as dense as that, or a headline before the
+    core.  Whether a page uses <article> or <main> plays no part in this choice.
 
     Takes page_id, url and html; other columns are ignored.  Returns one row per input row:
     page_id, url, text (empty if there is none, or for a null page).

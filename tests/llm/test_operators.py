@@ -201,6 +201,17 @@ def test_main_text_leaves_out_what_stands_beside():
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_article_is_found_by_density_alone():
+    # Made-up pages.
+    part = "".join(f"<p>Paragraph {i} of a made-up article that is long enough to be dense.</p>" for i in range(3))
+    links = "<div>" + "".join(f"<a href=/{i}>Link {i}</a> " for i in range(9)) + "</div>"
+    text = " ".join(re.findall("<p>(.*?)</p>", part))
+    row = f"<div><div>{part}</div></div>"
+    assert main_text.main_text(f"<body>{links}<div>{row}{row}</div></body>") == f"{text} {text}"
+    assert main_text.main_text(f"<body>{links}<div><h1>Title</h1><div>{part}</div></div></body>") == f"Title {text}"
+    assert main_text.main_text(f"<body><main>{links}<div>{part}</div></main></body>") == text
+
+
 def test_best_vectors_match_all_products(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(700, 8)) * 0.3
