@@ -22,10 +22,19 @@ _HEADLINES = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 _LEFT_OUT = frozenset(
     "script style template noscript head title nav footer aside form button select option textarea input iframe object svg canvas audio video dialog menu".split()
 )
-# Names of classes and ids that mark something beside the article.
+# Whole classes and ids that mark something beside the article.
 _BESIDE = re.compile(
+    r"ads?|adverts?|advertisements?|(?:ads?|advert|advertisement|sponsor|promo)[_-](?:banner|block|box|container|slot|unit|wrapper)|banner[_-]ads?|sponsored|"
+    r"nav|navbar|nav[_-]?(?:bar|links|menu)|(?:main|site|top|page|primary|secondary)[_-](?:nav|navigation|menu)|breadcrumbs?|(?:(?:left|right|site)[_-])?sidebar|"
+    r"(?:site|page)[_-](?:header|footer)|footer|masthead|comments|comments?[_-](?:area|form|list|section|thread)|respond|disqus(?:[_-]thread)?|"
+    r"(?:cookies?|consent|gdpr)[_-](?:alert|banner|bar|consent|message|notice|overlay|popup)|newsletter(?:[_-](?:box|form|signup))?|"
+    r"(?:share|sharing|social)[_-](?:bar|buttons|icons|links|media[_-]links|tools)|(?:related|recommended)[_-](?:articles|links|posts|stories)|pagination|pager|toolbar",
+    re.IGNORECASE,
+)
+# Words within classes and ids that do so only if most of the element's text are links.
+_DOUBTFUL = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|side|"
-    r"widget|foot(?:er)?|masthead|site-header|page-header|comments?|comment-list|respond|disqus|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
+    r"widget|foot(?:er)?|masthead|comments?|respond|disqus|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
     r"subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|toolbar)(?:$|[\s_-])",
     re.IGNORECASE,
 )
@@ -43,10 +52,10 @@ _SCOPES = frozenset("article section div main body table ul ol dl td th blockquo
 class Node:
     """An element with its text and elements in page order, and the counts below it."""
 
-    __slots__ = ("tag", "parent", "content", "beside", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "content", "beside", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, beside: bool = False):
-        self.tag, self.parent, self.beside = tag, parent, beside
+        self.tag, self.parent, self.beside, self.doubtful = tag, parent, beside, False
         self.content: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -68,8 +77,12 @@ class _Tree(HTMLParser):
                 self.at = node.parent
         names = dict(attrs)
         marked = " ".join(names.get(k) or "" for k in ("class", "id"))
-        beside = tag in _LEFT_OUT or "hidden" in names or names.get("role") in _ROLES or (tag not in ("article", "main") and bool(_BESIDE.search(marked)))
-        node = Node(tag, self.at, beside or (tag == "header" and not self._inside_article()))
+        beside = tag in _LEFT_OUT or "hidden" in names or names.get("role") in _ROLES or (tag == "header" and not self._inside_article())
+        # Headlines have ids made of their own words.
+        if marked and tag not in _HEADLINES and tag not in ("article", "main"):
+            beside = beside or any(map(_BESIDE.fullmatch, marked.split()))
+        node = Node(tag, self.at, beside)
+        node.doubtful = tag not in _INLINE and tag not in ("article", "main") and bool(_DOUBTFUL.search(marked))
         self.at.content.append(node)
         if tag not in _VOID:
             self.at = node
@@ -137,11 +150,15 @@ def _measure(body: Node) -> list[Node]:
         node.chars += sum(len(t.strip()) for t in node.content if isinstance(t, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
-        if parent := node.parent:
+        node.beside = node.doubtful and 2 * node.link_chars > node.chars
+        if (parent := node.parent) and not node.beside:
             parent.chars += node.chars
             parent.tags += node.tags + 1
             parent.link_chars += node.link_chars
             parent.link_tags += node.link_tags
+    nodes = [body]
+    for node in nodes:
+        nodes.extend(_elements(node))
     for node in reversed(nodes):
         node.density = _density(node, body)
         if node.parent:
@@ -175,8 +192,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of each page, without what stands beside the article.
 
     The page becomes a tree of elements.  Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts and reader comments are left out by element, role or name.  For
-    the others the composite text density is computed: characters per tag, lowered by links.
+    adverts, forms, scripts and reader comments are left out by element, role or name.  A
+    name counts if a whole class or id is a known one; if only a word in it is, the element
+    is left out if most of its text are links.  For the others the composite text density is
+    computed: characters per tag, lowered by links.
     The element whose children have the largest sum of densities is the core of the article.
     The lowest density on its path to the body is the threshold: the article is the highest
     element on the path that has another part as dense as that, or a headline before the

@@ -212,6 +212,14 @@ def test_article_is_found_by_density_alone():
     assert main_text.main_text(f"<body><main>{links}<div>{part}</div></main></body>") == text
 
 
+def test_names_made_of_headlines_drop_no_text():
+    # A made-up page.
+    page = """<article><h2 id="related-work">Related work</h2><p>First text.</p><section id="market-share"><h2 id="comments">Comments</h2><p>Second text.</p></section>
+      <section id="social-history"><p>Third text with <a href=/>a link</a>.</p></section><div class="post-share"><a href=/a>Share</a> <a href=/b>Send</a></div>
+      <div class="big sidebar">Beside</div><p>Last text.</p></article>"""
+    assert main_text.main_text(page) == "Related work First text. Comments Second text. Third text with a link. Last text."
+
+
 def test_best_vectors_match_all_products(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(700, 8)) * 0.3
