@@ -132,6 +132,18 @@ def test_text_unlike_trusted_text_is_rejected(spark):
     assert quality_model.classify_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_limits_follow_all_trusted_documents(spark):
+    # Made-up texts; the rare language's most unusual good text comes last in the order that training takes.
+    order = [r.id for r in spark.range(10_100).orderBy(F.xxhash64("id"), "id").collect()]
+    draw = random.Random(8)
+    text = lambda unusual: " ".join(draw.choices([f"word{i}" for i in range(40)], k=25 - unusual) + [f"rare{i}" for i in range(unusual)])
+    rows = [(i, text(0), "en") for i in order[:-1]] + [(order[-1], text(12), "xx")]
+    rows = [(i, t, "xx" if k % 500 == 0 else lang) for k, (i, t, lang) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_model.classify_quality(docs, docs.where("lang is not null"), training_documents=2000).where("lang = 'xx'").collect()
+    assert all(r.kept for r in judged) and {r.surprise_limit for r in judged} == {max(r.surprise for r in judged)}
+
+
 def test_class_model_beats_single_words_on_held_out_text(spark):
     draw = random.Random(3)
     # Nouns follow verbs and verbs follow nouns in this made-up language.
