@@ -196,6 +196,18 @@ def test_private_data_gets_consistent_replacements(spark):
     assert [found[i] for i in (3, 4, 5)] == texts[3:]
 
 
+def test_one_entity_has_one_replacement_however_it_is_written(spark):
+    # All persons and numbers are made up.
+    text = "Mr John Smith, Mr Smith, Mr. Smith, Mrs Smith, Mr John Miller; (555) 010-9999, 555-010-9999, +1 555 010 9999"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    people, numbers = surrogates.replace_private_data(docs, "key").first().text.split("; ")
+    full, *others, miller = people.split(", ")
+    title, given, family = full.split(" ")
+    assert others == [f"Mr {family}", f"Mr. {family}", f"Mrs {family}"] and miller.startswith(f"Mr {given} ") and family not in miller
+    first, *rest = (re.sub(r"^\+1|\D", "", n) for n in numbers.split(", "))
+    assert len(first) == 10 and rest == [first, first] and first != "5550109999"
+
+
 def test_replacements_stay_distinct(spark):
     # Made-up short addresses, many more than the first draw can keep apart.
     docs = spark.createDataFrame([(i, f"a{i}@x.example") for i in range(3000)] + [(9999, "Mr Bo, Mr Li")], "doc_id long, text string")
