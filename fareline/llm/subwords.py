@@ -19,11 +19,10 @@ from fareline.llm.words import mix, slices
 
 SPACE = "▁"
 DROPOUT = 0.1
-#: Each document uses one of so many segmentations of a word.
-VARIANTS = 4
 #: Chunks of up to this length are merged many at a time, longer ones each with an agenda.
 _SHORT = 48
-_CACHED_CHUNKS = 200_000
+#: Pieces of segmentations that are kept from one batch to the next.
+_CACHED_PIECES = 4_000_000
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -63,55 +62,67 @@ class MergeModel:
         return list(chain.from_iterable([i] if i >= 0 else self.byte_ids[list(chr(-i - 1).encode())].tolist() for i in ids))
 
 
-def skipped(chunk: np.ndarray, start: np.ndarray, piece: np.ndarray, key: int, dropout: float) -> np.ndarray:
-    """Whether dropout skips the merge into a piece at a place of a chunk: always the same for the same key."""
-    draw = mix(mix(chunk ^ np.uint64(key)) + (start.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))
-    return (draw >> np.uint64(11)).astype(np.float64) < dropout * 2.0**53
+def skipped(key: np.ndarray, merge: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether dropout skips a merge (place << 32 | piece) in the occurrence of a chunk that has this key."""
+    return (mix(key + merge.astype(np.uint64)) >> np.uint64(11)).astype(np.float64) < dropout * 2.0**53
 
 
-def merge_short(model: MergeModel, chunks: list[str], key: int, dropout: float) -> list[list[int]]:
-    """Merge all chunks side by side: each turn does the best merge of every chunk that has one."""
-    lengths = np.array([len(c) for c in chunks])
-    symbol = model.symbols(np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).astype(np.int64))
+def merge_short(model: MergeModel, chunks: list[str], barred: list[tuple[int, ...]]) -> tuple[np.ndarray, ...]:
+    """Merge all chunks side by side, without the merges barred in each: every turn does the best merge of each chunk.
+
+    Returns the pieces and how many each chunk has, the merges done in order and how many each chunk has.
+    """
+    lengths = np.array([len(c) for c in chunks], np.int64)
+    symbol = model.symbols(np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64))
     chunk = np.repeat(np.arange(len(chunks)), lengths)
     start = np.arange(len(chunk)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    name = _names(symbol, chunk, start, len(chunks))
-    done: list[tuple[np.ndarray, np.ndarray]] = []
+    closed = np.array(sorted(k << 38 | merge for k, merges in enumerate(barred) for merge in merges), np.int64)
+    none = np.zeros(0, np.int64)
+    done, steps = [(none, none)], [(none, none)]
     while len(symbol):
         pair = np.where((chunk[:-1] == chunk[1:]) & (symbol[:-1] >= 0) & (symbol[1:] >= 0), symbol[:-1] << 32 | symbol[1:], -1)
         at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
         place = np.flatnonzero(model.pairs[at] == pair)
         at = at[place]
-        if dropout:
-            kept = ~skipped(name[chunk[place]], start[place], model.merged[at], key, dropout)
-            place, at = place[kept], at[kept]
+        merge = start[place] << 32 | model.merged[at]
+        if len(closed):
+            code = chunk[place] << 38 | merge
+            free = closed[np.minimum(np.searchsorted(closed, code), len(closed) - 1)] != code
+            place, at, merge = place[free], at[free], merge[free]
         order = np.argsort(chunk[place] << 40 | model.ranks[at] << 8 | start[place])
         best = order[np.diff(chunk[place][order], prepend=-1) != 0]
         going = np.zeros(len(chunks), bool)
         going[chunk[place[best]]] = True
+        steps.append((chunk[place[best]], merge[best]))
         symbol[place[best]] = model.merged[at[best]]
         keep = going[chunk]
         done.append((chunk[~keep], symbol[~keep]))
         keep[place[best] + 1] = False
         symbol, chunk, start = symbol[keep], chunk[keep], start[keep]
-    chunk, symbol = (np.concatenate([d[k] for d in done]) if done else np.zeros(0, np.int64) for k in (0, 1))
-    symbol = symbol[np.argsort(chunk, kind="stable")].tolist()
-    ends = np.cumsum(np.bincount(chunk, minlength=len(chunks))).tolist()
-    return [model.with_bytes(symbol[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+    out: list[np.ndarray] = []
+    for found in (done, steps):
+        chunk, value = (np.concatenate([d[k] for d in found]) for k in (0, 1))
+        order = np.argsort(chunk, kind="stable")
+        chunk, value = chunk[order], value[order]
+        if found is done and (value < 0).any():
+            parts = [model.with_bytes([v]) for v in value.tolist()]
+            chunk = np.repeat(chunk, [len(p) for p in parts])
+            value = np.fromiter(chain.from_iterable(parts), np.int64)
+        out += [value, np.bincount(chunk, minlength=len(chunks))]
+    return tuple(out)
 
 
 def merge_long(model: MergeModel, chunk: str, key: int, dropout: float) -> list[int]:
     """Merge one chunk with an agenda of candidates, best first."""
-    symbol = model.symbols(np.frombuffer(chunk.encode("utf-32-le"), np.uint32).astype(np.int64))
-    name = _names(symbol, np.zeros(len(symbol), np.int64), np.arange(len(symbol)), 1)
-    symbol = symbol.tolist()
+    symbol = model.symbols(np.frombuffer(chunk.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)).tolist()
+    keys = np.array([key], np.uint64)
     after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
     agenda: list[tuple[int, int, int, int, int]] = []
 
     def propose(i: int) -> None:
         j = after[i] if i >= 0 else len(symbol)
         if j < len(symbol) and symbol[i] >= 0 and symbol[j] >= 0 and (found := model.merges.get(symbol[i] << 32 | symbol[j])):
-            if not (dropout and skipped(name, np.array([i]), np.array([found[1]]), key, dropout)[0]):
+            if not (dropout and skipped(keys, np.array([i << 32 | found[1]]), dropout)[0]):
                 heapq.heappush(agenda, (found[0], i, found[1], symbol[i], symbol[j]))
 
     for i in range(len(symbol)):
@@ -129,37 +140,82 @@ def merge_long(model: MergeModel, chunk: str, key: int, dropout: float) -> list[
     return model.with_bytes([s for s in symbol if s is not None])
 
 
-def _names(symbol: np.ndarray, chunk: np.ndarray, start: np.ndarray, count: int) -> np.ndarray:
-    """A hash of each chunk's characters."""
-    out = np.zeros(count, np.uint64)
-    np.add.at(out, chunk, mix(mix(symbol.astype(np.uint64)) + start.astype(np.uint64)))
-    return out
-
-
 class Encoder:
-    """Encodes texts; keeps the segmentations of recent chunks."""
+    """Encodes texts, with other draws for every occurrence of a chunk.
 
-    def __init__(self, model_file: str, seed: int, dropout: float):
-        self.model, self.seed, self.dropout = load(model_file), seed, dropout
-        self.known: dict[int, dict[str, list[int]]] = {}
+    Keeps the merges of each chunk and of its variants, in which some merges are barred;
+    they don't depend on the draws.  An occurrence starts with the chunk's own merges.  If
+    its draws skip one of them, it goes on to the variant without that merge.
+    """
 
-    def encode(self, texts: list[str], variants: list[int]) -> list[list[int]]:
+    def __init__(self, model_file: str, dropout: float):
+        self.model, self.dropout = load(model_file), dropout
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.forks: dict[int, int] = {}
+        self.chunks: list[str] = []
+        self.barred: list[tuple[int, ...]] = []
+        self.pieces, self.merges = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.piece_ends, self.merge_ends = np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _add(self, chunks: list[str], barred: list[tuple[int, ...]], found: tuple[np.ndarray, ...]) -> range:
+        first = len(self.chunks)
+        self.chunks += chunks
+        self.barred += barred
+        pieces, n_pieces, merges, n_merges = found
+        self.pieces, self.merges = np.concatenate([self.pieces, pieces]), np.concatenate([self.merges, merges])
+        self.piece_ends = np.concatenate([self.piece_ends, self.piece_ends[-1] + np.cumsum(n_pieces)])
+        self.merge_ends = np.concatenate([self.merge_ends, self.merge_ends[-1] + np.cumsum(n_merges)])
+        return range(first, len(self.chunks))
+
+    def segment(self, chunks: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all chunks, and how many each has.  A chunk's key decides its draws."""
+        if len(self.pieces) > _CACHED_PIECES:
+            self._clear()
+        new = [c for c in dict.fromkeys(chunks) if len(c) <= _SHORT and c not in self.known]
+        self.known.update(zip(new, self._add(new, [()] * len(new), merge_short(self.model, new, [()] * len(new))), strict=True))
+        state = np.fromiter((self.known.get(c, -1) for c in chunks), np.int64, len(chunks))
+        long = np.flatnonzero(state < 0)
+        if len(long):
+            found = [merge_long(self.model, chunks[i], int(keys[i]), self.dropout) for i in long]
+            counts = np.array([len(f) for f in found])
+            flat = np.fromiter(chain.from_iterable(found), np.int64)
+            state[long] = self._add([""] * len(long), [()] * len(long), (flat, counts, np.zeros(0, np.int64), np.zeros(len(long), np.int64)))
+        open_ = np.arange(len(chunks)) if self.dropout else long[:0]
+        while len(open_):
+            which, at = _ranges(self.merge_ends, state[open_])
+            hit = np.flatnonzero(skipped(keys[open_][which], self.merges[at], self.dropout))
+            hit = hit[np.diff(which[hit], prepend=-1) != 0]
+            open_, at = open_[which[hit]], at[hit]
+            # A merge's place among all merges tells the variant that it belongs to.
+            forks, back = np.unique(at, return_inverse=True)
+            new_forks = [f for f in forks.tolist() if f not in self.forks]
+            if new_forks:
+                parents = (np.searchsorted(self.merge_ends, new_forks, side="right") - 1).tolist()
+                texts = [self.chunks[p] for p in parents]
+                barred = [(*self.barred[p], int(self.merges[f])) for p, f in zip(parents, new_forks, strict=True)]
+                self.forks.update(zip(new_forks, self._add(texts, barred, merge_short(self.model, texts, barred)), strict=True))
+            state[open_] = np.array([self.forks[f] for f in forks.tolist()], np.int64)[back]
+        return self.pieces[_ranges(self.piece_ends, state)[1]], np.diff(self.piece_ends)[state]
+
+    def encode(self, texts: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all texts, and where each text's end (from 0)."""
         split = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        out: list[list[int]] = [[]] * len(texts)
-        for variant in set(variants):
-            mine = [i for i, v in enumerate(variants) if v == variant]
-            known = self.known.setdefault(variant, {})
-            new = set(chain.from_iterable(split[i] for i in mine)).difference(known)
-            if len(known) + len(new) > _CACHED_CHUNKS:
-                known.clear()
-                new = set(chain.from_iterable(split[i] for i in mine))
-            key = int(mix(np.array([self.seed * 1_000_003 + variant], np.uint64))[0])
-            short = [c for c in new if len(c) <= _SHORT]
-            known.update(zip(short, merge_short(self.model, short, key, self.dropout), strict=True))
-            known.update((c, merge_long(self.model, c, key, self.dropout)) for c in new if len(c) > _SHORT)
-            for i in mine:
-                out[i] = list(chain.from_iterable(map(known.__getitem__, split[i])))
-        return out
+        counts = np.array([len(x) for x in split], np.int64)
+        ends = np.append(0, np.cumsum(counts))
+        place = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+        keys = mix(mix(np.repeat(draws.view(np.uint64), counts)) + place.astype(np.uint64))
+        pieces, sizes = self.segment(list(chain.from_iterable(split)), keys)
+        return pieces, np.append(0, np.cumsum(sizes))[ends]
+
+
+def _ranges(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in the chosen ranges, one range after the other, each with its range's index in the choice."""
+    sizes = ends[chosen + 1] - ends[chosen]
+    which = np.repeat(np.arange(len(chosen)), sizes)
+    return which, np.arange(len(which)) + (ends[chosen] - np.cumsum(sizes) + sizes)[which]
 
 
 @cache
@@ -173,8 +229,10 @@ def encode_documents(
     """Add the column piece_ids: the text's SentencePiece ids, with varied segmentations.
 
     Pieces are merged best first, as the model says; a keyed hash skips some of the merges.
-    So words are cut differently from one group of documents (and one seed) to another,
-    while reruns agree.  With dropout 0 the ids are those of the model itself.
+    Its key is the seed, the whole row and the word's place in the text.  So a word is cut
+    anew wherever it occurs, and copies of a text differ if a column tells them apart (their
+    doc_id, or a copy number), while reruns agree.  Columns with maps don't count.
+    With dropout 0 the ids are those of the model itself.
     `decode_documents` gives back the exact text.
 
     The model file (BPE with byte fallback) must be readable on every executor; it defaults
@@ -184,20 +242,16 @@ def encode_documents(
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path, seed, dropout)
-        for batch in batches:
-            for part in slices([batch]):
-                texts = part.column("text").fill_null("").to_pylist()
-                ids = encoder.encode(texts, part.column("piece_variant").to_pylist())
-                ends = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-                column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
-                yield part.drop_columns(["piece_variant"]).append_column("piece_ids", column)
-
-    kept = documents.drop("piece_ids", "piece_variant")
+        encoder = Encoder(path, dropout)
+        for part in slices(batches):
+            pieces, ends = encoder.encode(part.column("text").fill_null("").to_pylist(), part.column("piece_draw").to_numpy())
+            column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces.astype(np.int32)))
+            yield part.drop_columns(["piece_draw"]).append_column("piece_ids", column)
+
+    kept = documents.drop("piece_ids", "piece_draw")
     schema = kept.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
-    variant = F.pmod(F.xxhash64(F.lit(seed), F.xxhash64("text")), F.lit(VARIANTS)).cast("int")
-    return kept.withColumn("piece_variant", variant).mapInArrow(encode, schema)
+    row = [F.col(f"`{name}`") for name, kind in kept.dtypes if "map<" not in kind]
+    return kept.withColumn("piece_draw", F.xxhash64(F.lit(seed), *row)).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

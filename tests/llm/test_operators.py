@@ -172,8 +172,20 @@ def test_encoding_is_varied_and_lossless(documents, rows):
 def test_many_and_single_merges_agree():
     model = subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     chunks = ["▁internationalisation", "▁the", "▁▁▁a😀bc", "éauxtionement,", "aaaaaaaaaaaa"]
+    encoder = subwords.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.3)
     for key in range(5):
-        assert subwords.merge_short(model, chunks, key, 0.3) == [subwords.merge_long(model, c, key, 0.3) for c in chunks]
+        pieces, sizes = encoder.segment(chunks, np.full(len(chunks), key, np.uint64))
+        found = [part.tolist() for part in np.split(pieces, np.cumsum(sizes)[:-1])]
+        assert found == [subwords.merge_long(model, c, key, 0.3) for c in chunks]
+
+
+def test_every_occurrence_is_cut_anew(spark):
+    text = " ".join(["internationalisation"] * 200)
+    docs = spark.createDataFrame([(1, 1, text), (1, 2, text)], "doc_id long, copy int, text string")
+    one, two = (r.piece_ids for r in subwords.encode_documents(docs).collect())
+    model = subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    cut = "|".join(model.bytes_of[i].decode() for i in one).replace("| ", "\n").split("\n")
+    assert one != two and len(set(cut)) > 4
 
 
 def test_private_data_gets_consistent_replacements(spark):
