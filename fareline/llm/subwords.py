@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from fareline.llm.words import mix, slices
 
 SPACE = "▁"
+#: Stands for the character SPACE itself while a text is encoded; no text can hold it.
+_LITERAL = "\udfff"
 DROPOUT = 0.1
 #: Chunks of up to this length are merged many at a time, longer ones each with an agenda.
 _SHORT = 48
 #: Pieces of segmentations that are kept from one batch to the next.
-_CACHED_PIECES = 4_000_000
+_CACHED_PIECES = 2_000_000
+#: Texts that are encoded at a time have so many bytes, and so many rows are decoded at a time.
+_ENCODED_BYTES, _DECODED_ROWS = 1 << 20, 256
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -34,6 +38,7 @@ class MergeModel:
         pieces = {model.id_to_piece(i): i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.char_ids = {ord(p): i for p, i in pieces.items() if len(p) == 1}
+        self.char_ids[ord(_LITERAL)] = -ord(SPACE) - 1
         self.bytes_of = [b""] * len(model)
         for piece, i in pieces.items():
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
@@ -202,7 +207,7 @@ class Encoder:
 
     def encode(self, texts: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all texts, and where each text's end (from 0)."""
-        split = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [_CHUNK.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts]
         counts = np.array([len(x) for x in split], np.int64)
         ends = np.append(0, np.cumsum(counts))
         place = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
@@ -232,7 +237,8 @@ def encode_documents(
     Its key is the seed, the whole row and the word's place in the text.  So a word is cut
     anew wherever it occurs, and copies of a text differ if a column tells them apart (their
     doc_id, or a copy number), while reruns agree.  Columns with maps don't count.
-    With dropout 0 the ids are those of the model itself.
+    With dropout 0 the ids are those of the model itself,
+    but for the character U+2581: the model takes it for a space, here its bytes are kept.
     `decode_documents` gives back the exact text.
 
     The model file (BPE with byte fallback) must be readable on every executor; it defaults
@@ -243,7 +249,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path, dropout)
-        for part in slices(batches):
+        for part in slices(batches, limit=_ENCODED_BYTES):
             pieces, ends = encoder.encode(part.column("text").fill_null("").to_pylist(), part.column("piece_draw").to_numpy())
             column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pieces.astype(np.int32)))
             yield part.drop_columns(["piece_draw"]).append_column("piece_ids", column)
@@ -261,14 +267,17 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = load(path).bytes_of
         for batch in batches:
-            texts = [b"".join(map(bytes_of.__getitem__, ids or []))[1:].decode() for ids in batch.column("piece_ids").to_pylist()]
-            yield batch.drop_columns(["piece_ids"]).append_column("decoded_text", pa.array(texts, pa.string()))
+            for start in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(start, _DECODED_ROWS)
+                texts = [b"".join(map(bytes_of.__getitem__, ids or []))[1:].decode() for ids in part.column("piece_ids").to_pylist()]
+                yield part.drop_columns(["piece_ids"]).append_column("decoded_text", pa.array(texts, pa.string()))
 
     schema = encoded.drop("piece_ids").withColumn("decoded_text", F.lit("")).schema
     return encoded.mapInArrow(decode, schema)
 
 
 def subwords_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The subword ids of every document, with merge dropout."""
+    """The subword ids of every document, with merge dropout, and the text decoded from them."""
     encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    encoded = encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), F.col("piece_ids").alias("ids"), "piece_ids")
+    return decode_documents(encoded).withColumnRenamed("ids", "piece_ids")

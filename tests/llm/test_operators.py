@@ -179,6 +179,15 @@ def test_many_and_single_merges_agree():
         assert found == [subwords.merge_long(model, c, key, 0.3) for c in chunks]
 
 
+def test_query_gives_back_the_exact_text(spark, scratch):
+    # Made-up texts with the character that pieces use for a space.
+    texts = ["bars ▁▂▃ and ▁the piece", "▁", " ▁ ", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in subwords.subwords_job(spark, scratch).collect()}
+    assert [found[i].decoded_text for i in range(5)] == [t or "" for t in texts]
+    assert all(r.n_pieces == len(r.piece_ids) for r in found.values())
+
+
 def test_every_occurrence_is_cut_anew(spark):
     text = " ".join(["internationalisation"] * 200)
     docs = spark.createDataFrame([(1, 1, text), (1, 2, text)], "doc_id long, copy int, text string")
