@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import nan_to_null
-from fareline.operators import analytics, flow_graph, learning, sketches
+from fareline.operators import analytics, features, flow_graph, learning, sketches
+from fareline.operators.feed import changed_totals
 from fareline.operators.staging import staging_predicate
 from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, STAGED_CTE
@@ -198,3 +199,70 @@ def zone_service_gap_hours_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Hours without pickups at locations that are usually busy at that weekday-hour."""
     first_day, last_day = loaded_day_range(spark, tables_dir)
     return analytics.service_gap_hours(staged_rows(spark, tables_dir), first_day, last_day)
+
+
+TRIP_MODEL_FEATURES_SQL = f"""WITH {STAGED_CTE},
+t AS (SELECT *, CAST(pickup_datetime AS DATE) AS day FROM staged
+      WHERE payment_type = 1 AND pickup_datetime IS NOT NULL AND tip_amount IS NOT NULL),
+per_day AS (SELECT pickup_location_id AS loc, day, count(*) AS n, count(*) FILTER (WHERE tip_amount > 0) AS tips
+            FROM t WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2),
+history AS (SELECT a.loc, a.day, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS n, sum(b.tips) AS tips
+            FROM per_day a LEFT JOIN per_day b ON a.loc = b.loc AND b.day BETWEEN a.day - 28 AND a.day - 1 GROUP BY 1, 2),
+f AS (
+    SELECT t.*, h.n AS prior_trips, CAST(h.tips / nullif(h.n, 0) AS DOUBLE) AS prior_tip_share,
+           sqrt(pow(p.east_miles - d.east_miles, 2) + pow(p.north_miles - d.north_miles, 2)) AS straight_miles
+    FROM t LEFT JOIN history h ON t.pickup_location_id = h.loc AND t.day = h.day
+    LEFT JOIN zone_places p ON p.location_id = t.pickup_location_id
+    LEFT JOIN zone_places d ON d.location_id = t.dropoff_location_id
+)
+SELECT pickup_datetime, pickup_location_id, dropoff_location_id, trip_distance, fare_amount, straight_miles,
+       trip_distance / nullif(straight_miles, 0) AS detour_ratio, prior_trips, prior_tip_share, tip_amount > 0 AS tipped
+FROM f"""
+
+
+def trip_model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training table of the tip model: distances and each pickup location's earlier tips."""
+    return features.trip_model_features(staged_rows(spark, tables_dir), read_table(spark, tables_dir, "zone_places"))
+
+
+ZONE_MODEL_FEATURES_SQL = f"""WITH {STAGED_CTE},
+z AS (SELECT * FROM zone_places WHERE east_miles IS NOT NULL AND north_miles IS NOT NULL),
+n AS (SELECT z.*, (SELECT count(*) FROM staged WHERE pickup_location_id = z.location_id) AS pickups FROM z),
+reach AS (
+    SELECT pickup_location_id AS loc, avg(sqrt(pow(p.east_miles - d.east_miles, 2) + pow(p.north_miles - d.north_miles, 2))) AS miles
+    FROM staged JOIN z p ON p.location_id = pickup_location_id JOIN z d ON d.location_id = dropoff_location_id GROUP BY 1
+),
+nearby AS (
+    SELECT a.location_id AS loc, sum(b.pickups / (1 + sqrt(pow(a.east_miles - b.east_miles, 2) + pow(a.north_miles - b.north_miles, 2)))) AS demand
+    FROM n a, n b GROUP BY 1
+),
+by_hour AS (SELECT pickup_location_id AS loc, dayofweek(pickup_datetime) * 24 + hour(pickup_datetime) AS h, count(*) AS n
+            FROM staged WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2),
+week AS (
+    SELECT l.loc, list(coalesce(b.n, 0) / l.total ORDER BY i) AS profile
+    FROM (SELECT loc, sum(n) AS total FROM by_hour GROUP BY 1) l CROSS JOIN range(168) r(i)
+    LEFT JOIN by_hour b ON b.loc = l.loc AND b.h = i GROUP BY 1
+)
+SELECT n.location_id, n.pickups, reach.miles AS mean_reach_miles, nearby.demand AS nearby_demand, week.profile AS week_profile
+FROM n JOIN nearby ON nearby.loc = location_id LEFT JOIN reach ON reach.loc = location_id LEFT JOIN week ON week.loc = location_id"""
+
+
+def zone_model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand, reach, surroundings and weekly profile of each location, for clustering."""
+    return features.zone_model_features(staged_rows(spark, tables_dir), read_table(spark, tables_dir, "zone_places"))
+
+
+NEAR_DUPLICATE_TRIPS_SQL = """WITH f AS (
+    SELECT trip_id, CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total,
+           row_number() OVER (PARTITION BY trip_id ORDER BY sent_at NULLS FIRST, delivery_id) AS r
+    FROM trip_feed WHERE trip_id IS NOT NULL
+)
+SELECT trip_id, count(*) AS versions, count(DISTINCT total) AS amounts,
+       arg_min(total, r) FILTER (WHERE total IS NOT NULL) AS first_total,
+       arg_max(total, r) FILTER (WHERE total IS NOT NULL) AS last_total, last_total - first_total AS change
+FROM f GROUP BY 1 HAVING count(DISTINCT total) > 1"""
+
+
+def near_duplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that were sent again with another total, and by how much it changed."""
+    return changed_totals(read_table(spark, tables_dir, "trip_feed"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators import quality
+from fareline.operators.drift import DRIFT_AMOUNTS, DRIFT_CODES, batch_drift
 from fareline.plans.sql import CHECK_COUNTS
 from fareline.schemas import LANDED_PERIOD, PUBLISHER_FIELDS
 from fareline.sources.tables import landed_batch, landed_periods, landed_trips
@@ -257,3 +258,46 @@ GROUP BY 1, 2, 3"""
 def vendor_data_quality_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor and batch: shares of missing, reversed and implausible records."""
     return quality.vendor_quality(landed_trips(spark, tables_dir))
+
+
+def _drift_values(columns: list[str], kind: str) -> str:
+    return " UNION ALL ".join(f"SELECT batch_year AS year, batch_month AS month, '{c}' AS column_name, '{kind}' AS kind, "
+                              f"CAST({c} AS DOUBLE) AS value FROM trip_records" for c in columns)
+
+
+BATCH_DRIFT_REPORT_SQL = f"""WITH v AS (
+    SELECT * REPLACE (CASE WHEN isnan(value) THEN NULL ELSE value END AS value)
+    FROM ({_drift_values(DRIFT_AMOUNTS, "amount")} UNION ALL {_drift_values(DRIFT_CODES, "code")})
+),
+p AS (
+    SELECT year, month, lag(year) OVER w AS y0, lag(month) OVER w AS m0
+    FROM (SELECT DISTINCT year, month FROM v) WINDOW w AS (ORDER BY year, month)
+),
+c AS (
+    SELECT year, month, column_name, kind, value, sum(n) AS n, sum(b) AS b
+    FROM (SELECT v.*, 1 AS n, 0 AS b FROM v JOIN p USING (year, month) WHERE y0 IS NOT NULL
+          UNION ALL
+          SELECT v.* REPLACE (p.year AS year, p.month AS month), 0, 1 FROM v JOIN p ON v.year = y0 AND v.month = m0)
+    GROUP BY ALL
+),
+s AS (
+    SELECT *, n / nullif(sum(n) OVER k, 0) AS pn, b / nullif(sum(b) OVER k, 0) AS pb,
+           sum(n) OVER o / nullif(sum(n) OVER k, 0) AS cn, sum(b) OVER o / nullif(sum(b) OVER k, 0) AS cb
+    FROM c WHERE value IS NOT NULL
+    WINDOW k AS (PARTITION BY year, month, column_name), o AS (PARTITION BY year, month, column_name ORDER BY value)
+),
+d AS (
+    SELECT year, month, column_name, CASE WHEN kind = 'code' THEN sum(abs(pn - pb)) / 2 ELSE max(abs(cn - cb)) END AS shift
+    FROM s GROUP BY year, month, column_name, kind
+),
+m AS (
+    SELECT year, month, column_name, CAST(coalesce(sum(b) FILTER (WHERE value IS NULL), 0) / sum(b) AS DOUBLE) AS missing_before,
+           CAST(coalesce(sum(n) FILTER (WHERE value IS NULL), 0) / sum(n) AS DOUBLE) AS missing_now
+    FROM c GROUP BY 1, 2, 3
+)
+SELECT m.*, CAST(d.shift AS DOUBLE) AS shift FROM m LEFT JOIN d USING (year, month, column_name)"""
+
+
+def batch_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each batch's values have shifted from the batch before, per column."""
+    return batch_drift(landed_trips(spark, tables_dir))

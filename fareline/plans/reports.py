@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import analytics, zones as zone_ops
+from fareline.operators.fleet import peak_under_way
 from fareline.operators.marts import daily_revenue
 from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, MEAN_DURATION, STAGED_CTE
@@ -434,3 +435,21 @@ FROM r WHERE i NOT IN (SELECT i FROM p)"""
 def loaded_month_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months missing between the first and last landed batch."""
     return analytics.month_gaps(landed_trips(spark, tables_dir), "batch_year", "batch_month")
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""WITH {STAGED_CTE},
+trips AS (SELECT pickup_datetime AS p, dropoff_datetime AS d FROM staged WHERE dropoff_datetime > pickup_datetime),
+changes AS (
+    SELECT p AS moment, 1 AS n FROM trips
+    UNION ALL SELECT d, -1 FROM trips
+    UNION ALL SELECT unnest(generate_series(date_trunc('day', min(p)), max(d), INTERVAL 1 DAY)), 0 FROM trips
+),
+under_way AS (SELECT moment, sum(sum(n)) OVER (ORDER BY moment) AS n FROM changes GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak_trips,
+       arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM under_way GROUP BY 1 HAVING max(n) > 0"""
+
+
+def peak_trips_under_way_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest number of trips under way at once on each day, to size the fleet."""
+    return peak_under_way(staged_rows(spark, tables_dir))

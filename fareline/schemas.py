@@ -98,6 +98,15 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType(), True),
 ])
 
+# The feed of single trips: each delivery is one version of a trip.
+FEED_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType(), True), T.StructField("trip_id", T.LongType(), True),
+     T.StructField("sent_at", T.TimestampNTZType(), True), T.StructField("voided", T.BooleanType(), True)]
+    + [LANDED_SCHEMA[n] for n in ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
+                                  "DOLocationID", "payment_type", "trip_distance", "fare_amount", "tip_amount",
+                                  "total_amount")]
+)
+
 FACT_TABLE_NAME = "yellow_taxi"
 
 # Staging keeps twelve fact columns; five are renamed.

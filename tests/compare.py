@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["trip_records", "trip_csv_rows", "zones", "ingestion_log", "lineitem"]
+TABLES = ["trip_records", "trip_csv_rows", "zones", "zone_places", "trip_feed", "ingestion_log", "lineitem"]
 REL_TOL = 1e-9
 ABS_TOL = 1e-9
 
@@ -43,6 +43,8 @@ def _close(a, b) -> bool:
         if a is None or b is None or isinstance(a, tuple) or isinstance(b, tuple):
             return a == b
         return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(_close, a, b))
     return a == b
 
 
