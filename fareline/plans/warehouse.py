@@ -1,34 +1,37 @@
 """Where a warehouse keeps its tables, and the idempotent monthly load.
 
 A warehouse is a folder holding the month-partitioned fact table, the audit log and
-the stored marts.  :func:`ingest_periods` loads any set of landed months, oldest first,
-each on its own: validate, replace the month's partition, append its audit row.  Months
-already in the fact table are skipped (the fact table, not the audit log, is
-authoritative); a failing month writes nothing and does not stop the others; a rerun
-after a stop repeats only the month that had not committed.
+the stored marts.  :func:`ingest_periods` loads any set of landed months: validate all in
+one pass, replace the partitions of those that pass in one write, append one audit row per
+month, oldest first.  Months already in the fact table are skipped (the fact table, not the
+audit log, is authoritative); a month that fails validation writes nothing.  If the common
+pass or write meets an error, the months are loaded one by one, so that only the month at
+fault fails.  A rerun after a stop repeats only the months that had not committed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.conform import conform_batch
-from fareline.operators.quality import validation_report
+from fareline.operators.quality import FAILURE_EMPTY, batch_checks, validation_report
 from fareline.schemas import FACT_PERIOD, FACT_TABLE_NAME, LANDED_PERIOD
 from fareline.sources.audit_log import (
     append_audit_rows,
     create_audit_log,
     last_audit_id,
-    note_load,
+    note_loads,
     read_load_notes,
 )
 from fareline.sources.fact_table import (
     Period,
     register_fact_table,
     stored_month,
+    stored_months,
     sync_fact_partitions,
     write_partitions,
 )
@@ -107,14 +110,16 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
     settle_interrupted_load(spark, warehouse)
     if warehouse.catalog_table:
         register_fact_table(spark, warehouse.fact_path, warehouse.catalog_table)
+    stored = _stored(spark, warehouse, wanted)
+    due = {p: stored[p][1] for p in wanted if force or not stored[p][0]}
+    if len(due) > 1:
+        try:
+            return _load_months(spark, _rows_of(landed, due), due, warehouse, table_name, origin)
+        except Exception:  # some month can't be read or written: find out which
+            pass
     attempts = []
-    by, bm = LANDED_PERIOD
-    for year, month in wanted:
-        stored, file_before = stored_month(spark, warehouse.fact_path, (year, month))
-        if stored and not force:
-            continue
-        rows = landed.where((F.col(by) == year) & (F.col(bm) == month))
-        attempt, error = _load_month(spark, rows, (year, month), warehouse, table_name,
+    for period, file_before in due.items():
+        attempt, error = _load_month(spark, _rows_of(landed, [period]), period, warehouse, table_name,
                                      file_before, origin)
         attempts.append(attempt)
         if error and not (len(wanted) > 1 if keep_going is None else keep_going):
@@ -122,6 +127,45 @@ def ingest_periods(spark: SparkSession, landed: DataFrame, periods: list[Period]
     return attempts
 
 
+def _rows_of(landed: DataFrame, periods: Iterable[Period]) -> DataFrame:
+    by, bm = map(F.col, LANDED_PERIOD)
+    periods = list(periods)
+    if len(periods) == 1:
+        return landed.where((by == periods[0][0]) & (bm == periods[0][1]))
+    return landed.where((by * 12 + bm).isin([y * 12 + m for y, m in periods]))
+
+
+def _stored(spark: SparkSession, warehouse: Warehouse, periods: list[Period]) -> dict[Period, tuple[int, str | None]]:
+    """Rows and first file of each month; one month is looked up in its own folder."""
+    if len(periods) == 1:
+        return {periods[0]: stored_month(spark, warehouse.fact_path, periods[0])}
+    found = stored_months(spark, warehouse.fact_path, periods)
+    return {p: found.get(p, (0, None)) for p in periods}
+
+
+def _load_months(spark: SparkSession, rows: DataFrame, files_before: dict[Period, str | None],
+                 warehouse: Warehouse, table_name: str, origin: str | None) -> list[Attempt]:
+    """Validate, write and audit many months, reading the rows once to check and once to write."""
+    reports = {(r["year"], r["month"]): r for r in batch_checks(rows).collect()}
+    passing = {p: f for p, f in files_before.items() if p in reports and reports[p]["passed"]}
+    if passing:
+        note_loads(spark, warehouse.notes_path, table_name, passing, last_audit_id(spark, warehouse.audit_path), origin)
+        write_partitions(landed_to_fact(_rows_of(rows, passing)), warehouse.fact_path)
+        if warehouse.catalog_table:
+            sync_fact_partitions(spark, warehouse.catalog_table)
+    now = _stored(spark, warehouse, list(passing)) if passing else {}
+    attempts = []
+    for period, before in files_before.items():
+        report = reports.get(period)
+        read, failure = (report["row_count"], report["failure"]) if report else (0, FAILURE_EMPTY)
+        loaded, file_now = now.get(period, (0, before))
+        attempts.append(Attempt(*period, SUCCESS, read, loaded) if file_now != before
+                        else Attempt(*period, FAILED, read, 0, failure))
+    append_audit_rows(spark, warehouse.audit_path,
+                      [(table_name, a.year, a.month, a.rows_loaded, a.status) for a in attempts])
+    return attempts
+
+
 def _load_month(spark: SparkSession, rows: DataFrame, period: Period, warehouse: Warehouse,
                 table_name: str, file_before: str | None, origin: str | None
                 ) -> tuple[Attempt, Exception | None]:
@@ -132,8 +176,8 @@ def _load_month(spark: SparkSession, rows: DataFrame, period: Period, warehouse:
         report = validation_report(rows, *period).first()
         read, failure = report["row_count"], report["failure"]
         if report["passed"]:
-            note_load(spark, warehouse.notes_path, last_audit_id(spark, warehouse.audit_path) + 1,
-                      table_name, *period, file_before, origin)
+            note_loads(spark, warehouse.notes_path, table_name, {period: file_before},
+                       last_audit_id(spark, warehouse.audit_path), origin)
             write_partitions(landed_to_fact(rows), warehouse.fact_path)
             if warehouse.catalog_table:
                 sync_fact_partitions(spark, warehouse.catalog_table)
@@ -151,13 +195,17 @@ def _outcome(spark: SparkSession, warehouse: Warehouse, period: Period,
 
 
 def settle_interrupted_load(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Append the audit row of a load that was stopped after it had noted its start."""
-    note = read_load_notes(spark, warehouse.notes_path).orderBy(F.desc("id")).first()
-    if note is None or note["id"] <= last_audit_id(spark, warehouse.audit_path):
-        return
-    period = (note["year"], note["month"])
-    status, loaded = _outcome(spark, warehouse, period, note["file_before"])
-    append_audit_rows(spark, warehouse.audit_path, [(note["table_name"], *period, loaded, status)])
+    """Append the audit rows of months whose load was stopped after it had noted its start."""
+    last_id = last_audit_id(spark, warehouse.audit_path)
+    notes = read_load_notes(spark, warehouse.notes_path).where(F.col("id") > last_id).orderBy("id").collect()
+    # The first note of a month knows the file from before the stopped load.
+    open_months = {(n["table_name"], n["year"], n["month"]): n["file_before"] for n in reversed(notes)}
+    if open_months:
+        rows = []
+        for table_name, *period in sorted(open_months):
+            status, loaded = _outcome(spark, warehouse, tuple(period), open_months[table_name, *period])
+            rows.append((table_name, *period, loaded, status))
+        append_audit_rows(spark, warehouse.audit_path, rows)
 
 
 def landed_period_list(landed: DataFrame) -> list[Period]:

@@ -26,12 +26,20 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str | None = None, app_name: str = "fareline",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
+                  extra_conf: dict[str, str] | None = None, catalog_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied.
+
+    With ``catalog_dir`` the names of tables and views are kept in that folder, in an embedded
+    database that one process can open at a time, and later processes find them there.  On a
+    cluster that has a Hive metastore, configure that one instead."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    kept = {} if catalog_dir is None else {
+        "spark.sql.catalogImplementation": "hive", "spark.sql.warehouse.dir": f"{catalog_dir}/tables",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:;databaseName={catalog_dir}/names;create=true",
+        "spark.hadoop.datanucleus.schema.autoCreateAll": "true", "spark.hadoop.hive.metastore.schema.verification": "false"}
+    for key, value in {**RECOMMENDED_CONF, **kept, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -87,6 +87,19 @@ def stored_month(spark: SparkSession, root: str, period: Period) -> tuple[int, s
     return rows.count(), min(rows.inputFiles()).rsplit("/", 1)[-1]
 
 
+def stored_months(spark: SparkSession, root: str, periods: list[Period]) -> dict[Period, tuple[int, str]]:
+    """:func:`stored_month` for many months in one pass over their footers; absent months are
+    left out."""
+    found = read_if_present(spark.read, root)
+    if found is None:
+        return {}
+    year, month = FACT_PERIOD
+    wanted = (F.col(year) * 12 + F.col(month)).isin([y * 12 + m for y, m in periods])
+    months = found.where(wanted).groupBy(year, month).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("_metadata.file_name").alias("file"))
+    return {(r[year], r[month]): (r["rows"], r["file"]) for r in months.collect()}
+
+
 def is_loaded(spark: SparkSession, root: str, year: int, month: int) -> bool:
     """Whether the fact table holds any row of (year, month)."""
     return stored_month(spark, root, (year, month))[0] > 0
@@ -103,14 +116,19 @@ def write_partitions(rows: DataFrame, root: str) -> None:
         .parquet(root))
 
 
+def quoted(name: str) -> str:
+    """A table name, with its database if it has one, for use in SQL."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def register_fact_table(spark: SparkSession, root: str, name: str) -> None:
     """Create the catalog table ``name`` over the files at ``root`` if it is absent
     (partitioned by load period), so the fact table can also be queried by name."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({cols}) USING parquet "
               f"PARTITIONED BY ({', '.join(FACT_PERIOD)}) LOCATION '{root}'")
 
 
 def sync_fact_partitions(spark: SparkSession, name: str) -> None:
     """Add to the catalog table the month partitions that were written by path."""
-    spark.sql(f"REPAIR TABLE `{name}`")
+    spark.sql(f"REPAIR TABLE {quoted(name)}")

@@ -30,9 +30,13 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         raise
 
 
+def monthly_file_path(landing_dir: str, year: int, month: int) -> str:
+    return f"{landing_dir.rstrip('/')}/yellow_tripdata_{year}-{month:02d}.parquet"
+
+
 def monthly_file(spark: SparkSession, landing_dir: str, year: int, month: int) -> DataFrame:
     """One month's trip file as published, with the columns and types it has."""
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/yellow_tripdata_{year}-{month:02d}.parquet")
+    return spark.read.parquet(monthly_file_path(landing_dir, year, month))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

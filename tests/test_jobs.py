@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from fareline.plans import loading, models
+from fareline.sources.parts import read_rows
 from fareline.sources.tables import read_table
 
 
@@ -80,7 +81,7 @@ def test_marts_are_known_by_name_in_another_session(spark, small, scratch, capsy
         main(["build-models", "--warehouse", scratch, "--register"])
     try:
         other = spark.newSession()
-        stored = spark.read.parquet(f"{scratch}/marts/mart_daily_revenue")
+        stored = read_rows(spark, f"{scratch}/marts/mart_daily_revenue")
         assert 0 < stored.count() == other.table("mart_daily_revenue").count()
         assert other.table("mart_borough_summary").count() > 0
     finally:

@@ -252,3 +252,21 @@ def test_code_with_a_fraction_fails(spark):
         conform_batch(batch).collect()
     whole = batch.withColumn("payment_type", F.lit(2.0)).withColumn("VendorID", F.lit(None).cast("double"))
     assert [(r.payment_type, r.VendorID) for r in conform_batch(whole).collect()] == [(2, None)]
+
+
+@pytest.mark.parametrize("lookup, value", [("PULocationID", 20), ("DOLocationID", 20), ("payment_type", 3),
+                                           (PICKUP_DAY, dt.date(2025, 3, 10))])
+def test_clustered_fact_table_of_usual_size_skips_half_of_its_files(clustered_files, lookup, value):
+    at = clustered_files[0].schema.names.index(lookup)
+    stats = [m.row_group(0).column(at).statistics for m in clustered_files]
+    assert sum(bool(s and s.has_min_max and s.min <= value <= s.max) for s in stats) <= len(clustered_files) / 2
+
+
+@pytest.fixture(scope="module")
+def clustered_files(spark, data_root):
+    """Footers of the files that the layout job writes at its default settings."""
+    from fareline.plans.publishing import cluster_fact_layout_job
+
+    files = cluster_fact_layout_job(spark, f"{data_root}/sf0.1").inputFiles()
+    assert len(files) >= 12 * 16 - 20
+    return [pq.ParquetFile(local_path(f)).metadata for f in files]
