@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import pairwise
@@ -15,12 +16,12 @@ from fareline.llm.words import slices
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _HEADLINES = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 # Elements that are never part of an article.
 _LEFT_OUT = frozenset(
-    "script style template noscript head title nav footer aside form button select option textarea input iframe object svg canvas audio video dialog menu".split()
+    "script style template noscript head title nav footer aside button select option textarea input iframe object svg canvas audio video dialog menu".split()
 )
 # Whole classes and ids that mark something beside the article.
 _BESIDE = re.compile(
@@ -46,6 +47,8 @@ _CLOSES = {
     ),
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
+#: A form is a part of the page, not its frame, unless it holds most of the text and a passage so long.
+_PASSAGE_CHARS = 80
 _SCOPES = frozenset("article section div main body table ul ol dl td th blockquote".split())
 
 
@@ -65,49 +68,55 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
+        self.open: Counter[str] = Counter()
+        self.forms: list[Node] = []
+
+    def _leave(self, node: Node) -> None:
+        """Close all elements up to this one."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or (tag == "form" and self.open[tag]):
             return
-        if closes := _CLOSES.get(tag):
+        closes = _CLOSES.get(tag, ())
+        if any(self.open[t] for t in closes):
             node = self.at
             while node.parent and node.tag not in closes and (node.tag not in _SCOPES):
                 node = node.parent
             if node.parent and node.tag in closes:
-                self.at = node.parent
+                self._leave(node)
         names = dict(attrs)
         marked = " ".join(names.get(k) or "" for k in ("class", "id"))
-        beside = tag in _LEFT_OUT or "hidden" in names or names.get("role") in _ROLES or (tag == "header" and not self._inside_article())
+        beside = tag in _LEFT_OUT or "hidden" in names or names.get("role") in _ROLES or (tag == "header" and not self.open["article"] + self.open["main"])
         # Headlines have ids made of their own words.
         if marked and tag not in _HEADLINES and tag not in ("article", "main"):
             beside = beside or any(map(_BESIDE.fullmatch, marked.split()))
         node = Node(tag, self.at, beside)
         node.doubtful = tag not in _INLINE and tag not in ("article", "main") and bool(_DOUBTFUL.search(marked))
         self.at.content.append(node)
+        if tag == "form":
+            self.forms.append(node)
         if tag not in _VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.at
+        node = self.at if self.open[tag] else self.root
         while node.parent and node.tag != tag:
             if tag in _INLINE and node.tag not in _INLINE:
                 return
             node = node.parent
         if node.parent:
-            self.at = node.parent
+            self._leave(node)
 
     def handle_data(self, data: str) -> None:
         self.at.content.append(data)
 
-    def _inside_article(self) -> bool:
-        node: Node | None = self.at
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is not None
-
 
 def main_text(html: str | None) -> str:
     """The text of the article: blocks in page order, joined by one space."""
@@ -115,6 +124,12 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     body = tree.root
+    if tree.forms:
+        lengths = lambda node: [len(part.strip()) for part in _text(node)]
+        most = sum(lengths(body)) / 2
+        for form in tree.forms:
+            parts = lengths(form)
+            form.beside = sum(parts) <= most or max(parts) < _PASSAGE_CHARS
     nodes = _measure(body)
     best = max(nodes, key=lambda n: n.density_sum, default=body)
     path = [best]
@@ -192,7 +207,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of each page, without what stands beside the article.
 
     The page becomes a tree of elements.  Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts and reader comments are left out by element, role or name.  A
+    adverts, forms, scripts and reader comments are left out by element, role or name; a form
+    that frames the page, with most of its text, is kept without its controls.  A
     name counts if a whole class or id is a known one; if only a word in it is, the element
     is left out if most of its text are links.  For the others the composite text density is
     computed: characters per tag, lowered by links.

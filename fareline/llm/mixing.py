@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.llm.columns import brought_back, set_aside
 from fareline.llm.storage import cut_lineage
 from fareline.llm.words import words_column
 
@@ -39,11 +40,14 @@ def mix_sources(
 
     Takes doc_id, text and source.  `weights` gets the sources in code point order, null
     last.  There is one row per source on the driver.  Returns one row per input row with
-    the input's columns and size, source_size, target (of the source), times, taken (words).
+    the input's columns and size, source_size, target (of the source), times, taken (words);
+    input columns with these names are replaced.
     A null text has size 0; repeated rows are separate documents.  Reruns agree.
     """
-    added = ("size", "source_size", "target", "times", "taken", "name", "draw", "range", "whole", "extra", "last")
-    docs = documents.select([F.col(f"`{c}`") for c in documents.columns if c.lower() not in added])
+    added = ["size", "source_size", "target", "times", "taken"]
+    used = ("doc_id", "text", "source")
+    others = [c for c in documents.columns if c.lower() not in added]
+    docs = set_aside(documents, *used)
     docs = docs.withColumn("size", F.size(words_column(F.col("text"))).cast("long"))
     docs = docs.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     docs = docs.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")))
@@ -63,15 +67,17 @@ def mix_sources(
     running = Window.partitionBy("name", "size").orderBy("range")
     upto = counts.withColumn("upto", F.sum("n").over(running))
     cuts = upto.join(plan.select("name", "size", "extra"), ["name", "size"]).where("upto >= extra and upto - n < extra")
-    cuts = cuts.select("name", "size", "range", (F.col("extra") - F.col("upto") + F.col("n")).alias("first"))
-    ranked = Window.partitionBy("name", "size").orderBy("draw")
-    last = docs.select("name", "size", "range", "draw").join(cuts, ["name", "size", "range"]).withColumn("rank", F.row_number().over(ranked))
-    last = last.where("rank = first").select("name", "size", F.col("draw").alias("last"))
-    plan = cut_lineage(plan.join(last, ["name", "size"], "left"))
-
-    times = F.col("whole") + F.coalesce((F.col("draw") <= F.col("last")).cast("int"), F.lit(0))
-    placed = docs.join(plan, ["name", "size"]).withColumn("times", times).withColumn("taken", F.col("times") * F.col("size"))
-    return placed.drop("name", "draw", "range", "whole", "extra", "last")
+    cuts = cuts.select("name", "size", F.col("range").alias("end"), (F.col("extra") - F.col("upto") + F.col("n")).alias("first"))
+    plan = cut_lineage(plan.join(cuts, ["name", "size"], "left"))
+
+    placed = docs.join(plan, ["name", "size"])
+    # Only the rows of the range where the choice ends are put in order; equal rows are told apart by their number.
+    at_end = F.coalesce(F.col("range") == F.col("end"), F.lit(False))
+    number = F.row_number().over(Window.partitionBy("name", "size").orderBy("draw"))
+    sure = placed.where(~at_end).withColumn("more", F.coalesce(F.col("range") < F.col("end"), F.lit(False)))
+    chosen = placed.where(at_end).withColumn("more", number <= F.col("first"))
+    mixed = sure.union(chosen).withColumn("times", F.col("whole") + F.col("more").cast("int")).withColumn("taken", F.col("times") * F.col("size"))
+    return mixed.select(*brought_back(others, *used), *added)
 
 
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.columns import brought_back, set_aside
 from fareline.llm.storage import cut_lineage
 
 # Titles that tell a person's gender, in several languages and two scripts.
 _MALE = "Mr|Herr|Monsieur|Señor|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
-_TITLE = rf"^(?:{_MALE}|{_FEMALE})\.? "
+_EITHER = "Dr|Prof|Professor|Доктор"
+_TITLES = f"{_MALE}|{_FEMALE}|{_EITHER}"
+_TITLE = rf"^(?:{_TITLES})\.? "
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _NUMBER = r"^[+(]?\d[\d() .-]*$"
 _ADDRESS = r"^(?:\d{1,3}\.){3}\d{1,3}$"
 _COUNTRY = r"^\+\d{1,3}"
 _MOST_DRAWS = 50
 #: Given names come from the list for so many draws, then from syllables.
 _LISTED_DRAWS = 3
+#: Tasks among which documents with one text are dealt.
+_SALTS = 32
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ghp_|sk-|xox[a-z]-)[0-9A-Za-z_-]{12,}+)(?![0-9A-Za-z])",
@@ -24,7 +30,7 @@ _PATTERNS = {
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 PATTERN = "|".join(_PATTERNS.values())
 
@@ -66,11 +72,14 @@ def replace_private_data(documents: DataFrame, key: str, text: str = "text") ->
         drawn = F.transform(_entities(piece["found"]), lambda e: _drawn(e, F.coalesce(F.col("pii_draws")[e], F.lit(0)), key))
         return F.concat(piece["before"], F.coalesce(_written(piece["found"], drawn), F.lit("")))
 
-    source = documents.withColumn("pii_text", F.xxhash64(text)).join(redrawn, "pii_text", "left")
+    # Many documents may have one text, or none.
+    redrawn = redrawn.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    source = set_aside(documents, text)
+    salt = F.pmod(F.xxhash64(*(c for c in source.columns if c != text)), F.lit(_SALTS)).cast("int")
+    source = source.withColumns({"pii_text": F.xxhash64(text), "salt": salt}).join(redrawn, ["pii_text", "salt"], "left")
     pieces = F.arrays_zip(F.split(text, PATTERN, -1).alias("before"), found.alias("found"))
-    return source.withColumn(text, F.array_join(F.transform(pieces, rebuilt), "")).select(
-        [F.col(f"`{c}`") for c in documents.columns]
-    )
+    replaced = source.withColumn(text, F.array_join(F.transform(pieces, rebuilt), ""))
+    return replaced.select(brought_back(documents.columns, text))
 
 
 def private_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +106,9 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
 def _entities(found: Column) -> Column:
     """What a match stands for, without regard to spelling: one entity, or a person's family and given name."""
     names = F.split(F.lower(F.regexp_replace(found, _TITLE, "")), " ")
-    gender = F.when(found.rlike(rf"^(?:{_MALE})\.? "), "male ").otherwise("female ")
+    # After a title that tells no gender, the given name's ending does.
+    male = found.rlike(rf"^(?:{_MALE})\.? ") | (found.rlike(rf"^(?:{_EITHER})\.? ") & ~names[0].rlike("[aeая]$"))
+    gender = F.when(male, "male ").otherwise("female ")
     family = F.concat(F.lit("family "), F.element_at(names, -1))
     return (
         F.when(found.rlike(_TITLE), F.when(F.size(names) > 1, F.array(family, F.concat(gender, names[0]))).otherwise(F.array(family)))
@@ -127,6 +138,9 @@ def _drawn(entity: Column, draw: Column, key: str) -> Column:
 
     def person(script: str) -> Column:
         syllables = F.concat(*(choose(_SYLLABLES[script], -k) for k in (1, 2, 3, 4)))
+        # Later draws have names enough for any number of people.
+        more = F.concat(*(choose(_SYLLABLES[script], -k) for k in (6, 7, 8)))
+        syllables = F.when(draw < _LISTED_DRAWS, syllables).otherwise(F.concat(syllables, more))
 
         def given(gender: str, ending: str) -> Column:
             listed = choose(_GIVEN[gender, script], -5)

@@ -132,6 +132,70 @@ def test_text_unlike_trusted_text_is_rejected(spark):
     assert quality_model.classify_quality(docs.limit(0), trusted).count() == 0
 
 
+def plain_surprise(training: list[list[str]], text: list[str]) -> float:
+    """Interpolated modified Kneser-Ney trigrams with plain dictionaries."""
+    levels, grams = [], Counter()
+    pad = lambda t: ["<2>", "<1>", *t]
+    for t in training:
+        w = pad(t)
+        grams.update(tuple(w[i : i + 3]) for i in range(len(t)))
+    for _ in range(3):
+        n1, n2, n3, n4 = (max(sum(c == k for c in grams.values()), 1) for k in (1, 2, 3, 4))
+        base = n1 / (n1 + 2 * n2)
+        discounts = [min(max(k - (k + 1) * base * b / a, 0.1), k - 0.1) for k, (a, b) in enumerate([(n1, n2), (n2, n3), (n3, n4)], 1)]
+        total, left = Counter(), Counter()
+        for g, c in grams.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += discounts[min(c, 3) - 1]
+        levels.append({g: (c - discounts[min(c, 3) - 1]) / total[g[:-1]] for g, c in grams.items()})
+        levels.append({g: left[g] / total[g] for g in total})
+        grams = Counter(g[1:] for g in grams)
+    cost, w = 0.0, pad(text)
+    for i in range(len(text)):
+        likely = 1 / (len(levels[4]) + 1)
+        for n in (1, 2, 3):
+            gram = tuple(w[i + 3 - n : i + 3])
+            likely = levels[6 - 2 * n].get(gram, 0.0) + levels[7 - 2 * n].get(gram[:-1], 1.0) * likely
+        cost -= math.log10(likely)
+    return cost / len(text)
+
+
+def test_surprise_matches_a_plain_model(spark):
+    draw = random.Random(6)
+    texts = [draw.choices("abcdefg", [9, 5, 4, 3, 2, 1, 1], k=draw.randint(3, 40)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    order = [r.doc_id for r in docs.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    found = {r.doc_id: r.surprise for r in quality_model.classify_quality(docs, docs).collect()}
+    training = [texts[i] for i in order[:30]]
+    assert found == pytest.approx({i: plain_surprise(training, t) for i, t in enumerate(texts)})
+
+
+#: Names that the operators use themselves or add.
+CLASHING = "n_words cost kept surprise surprise_limit name range draw whole extra last end first more number size source_size target times taken pii_text pii_draws row".split()
+
+
+def test_a_task_of_null_texts_and_columns_of_any_name(spark):
+    # Made-up documents; the second partition has no word.
+    rows = [(i, f"some words and more words {i % 7}", "en", "s") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1)
+    docs = docs.union(spark.createDataFrame([(900 + i, None, None, "s") for i in range(5)], docs.schema).coalesce(1))
+    docs = docs.select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING))
+    judged = quality_model.classify_quality(docs, docs.where("doc_id < 50"))
+    assert judged.where("kept").count() >= 55 and judged.where("cost = concat('cost', doc_id)").count() == 65
+    mixed = mixing.mix_sources(docs)
+    assert mixed.where("draw = concat('draw', doc_id) and size >= 0").count() == 65
+    assert surrogates.replace_private_data(docs, "key").where("pii_text = concat('pii_text', doc_id)").count() == 65
+    scored = class_model.score_texts(docs, F.lit(False)).collect()
+    assert len(scored) == 65 and {r.n_known for r in scored} == {0}
+
+
+def test_equal_rows_reach_their_target(spark):
+    rows = [(1, "five words in every text", "a")] * 1000 + [(i, "ten words " * 5, "b") for i in range(100)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4))
+    taken = {r.source: (r.taken, r.target) for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(abs(words - target) <= 10 for words, target in taken.values())
+
+
 def test_limits_follow_all_trusted_documents(spark):
     # Made-up texts; the rare language's most unusual good text comes last in the order that training takes.
     order = [r.id for r in spark.range(10_100).orderBy(F.xxhash64("id"), "id").collect()]
@@ -229,6 +293,15 @@ def test_one_entity_has_one_replacement_however_it_is_written(spark):
     assert len(first) == 10 and rest == [first, first] and first != "5550109999"
 
 
+def test_names_with_other_titles_hyphens_and_apostrophes(spark):
+    # All persons are made up.
+    texts = ["Dr Anna Smith", "Mr O'Brien", "Ms Lee-Wong", "Prof. Ivan Berg"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_private_data(docs, "key").collect()}
+    assert not re.search("Anna|Smith|Brien|Lee|Wong|Ivan|Berg", " ".join(found.values()))
+    assert re.fullmatch(r"Dr \w+ \w+", found[0]) and re.fullmatch(r"Mr \w+", found[1]) and found[0].split()[1].lower() in {n.lower() for n in surrogates._GIVEN["female", "latin"]}
+
+
 def test_replacements_stay_distinct(spark):
     # Made-up short addresses, many more than the first draw can keep apart.
     docs = spark.createDataFrame([(i, f"a{i}@x.example") for i in range(3000)] + [(9999, "Mr Bo, Mr Li")], "doc_id long, text string")
@@ -257,6 +330,27 @@ def test_article_is_found_by_density_alone():
     assert main_text.main_text(f"<body><main>{links}<div>{part}</div></main></body>") == text
 
 
+def test_forms_that_frame_the_page_and_images_within_words():
+    # Made-up pages.
+    text = "A made-up article whose only paragraph is long enough to be a passage of running text."
+    page = f"<body><form id=aspnetForm><input value=x><div><nav><a href=/>Home</a></nav><p>{text}</p><select><option>One</select></div></form></body>"
+    assert main_text.main_text(page) == text
+    assert main_text.main_text("<form>Your name <input> Your mail <input></form>") == ""
+    assert main_text.main_text("<p>smi<img src=x>ley and <b>bo</b>ld") == "smiley and bold"
+
+
+def test_stray_end_tags_take_linear_time():
+    import time
+
+    def seconds(n: int) -> float:
+        start = time.thread_time()
+        main_text.main_text("<div>" * n + "</span></p>" * n + "deep")
+        return time.thread_time() - start
+
+    seconds(1000)
+    assert seconds(24_000) < 12 * max(seconds(6_000), 0.01)
+
+
 def test_names_made_of_headlines_drop_no_text():
     # A made-up page.
     page = """<article><h2 id="related-work">Related work</h2><p>First text.</p><section id="market-share"><h2 id="comments">Comments</h2><p>Second text.</p></section>
