@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import nan_to_null
 from fareline.operators import analytics, features, flow_graph, learning, sketches
-from fareline.operators.feed import changed_totals
+from fareline.operators.feed import changed_totals, restated_months
 from fareline.operators.staging import staging_predicate
 from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, STAGED_CTE
@@ -266,3 +266,36 @@ FROM f GROUP BY 1 HAVING count(DISTINCT total) > 1"""
 def near_duplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that were sent again with another total, and by how much it changed."""
     return changed_totals(read_table(spark, tables_dir, "trip_feed"))
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = """WITH v AS (
+    SELECT trip_id, sent_at, delivery_id, coalesce(voided, false) AS voided, date_trunc('month', tpep_pickup_datetime) AS month,
+           CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0 ELSE total_amount END AS total
+    FROM trip_feed WHERE trip_id IS NOT NULL
+),
+m AS (SELECT DISTINCT trip_id, month FROM v WHERE month IS NOT NULL),
+r AS (
+    SELECT m.month AS close_month, v.*, row_number() OVER (PARTITION BY m.trip_id, m.month ORDER BY sent_at DESC NULLS LAST, delivery_id DESC) AS r_now,
+           sent_at IS NULL OR sent_at < m.month + INTERVAL 1 MONTH AS early,
+           row_number() OVER (PARTITION BY m.trip_id, m.month, sent_at IS NULL OR sent_at < m.month + INTERVAL 1 MONTH
+                              ORDER BY sent_at DESC NULLS LAST, delivery_id DESC) AS r_then
+    FROM m JOIN v USING (trip_id)
+),
+t AS (
+    SELECT close_month, trip_id, coalesce(bool_or(r_now = 1 AND month = close_month AND NOT voided), false) AS open,
+           coalesce(bool_or(early AND r_then = 1 AND month = close_month AND NOT voided), false) AS closed,
+           max(total) FILTER (WHERE r_now = 1) AS total, max(total) FILTER (WHERE early AND r_then = 1) AS old
+    FROM r GROUP BY 1, 2
+)
+SELECT CAST(close_month AS DATE) AS month, count(*) FILTER (WHERE closed) AS closed_trips,
+       round(coalesce(sum(old) FILTER (WHERE closed), 0), 2) AS closed_revenue,
+       round(coalesce(sum(total) FILTER (WHERE open AND NOT closed), 0), 2) AS late_revenue,
+       round(coalesce(sum(old) FILTER (WHERE closed AND NOT open), 0), 2) AS lost_revenue,
+       round(coalesce(sum(total - old) FILTER (WHERE open AND closed), 0), 2) AS corrected_revenue,
+       count(*) FILTER (WHERE open) AS current_trips, round(coalesce(sum(total) FILTER (WHERE open), 0), 2) AS current_revenue
+FROM t WHERE open OR closed GROUP BY 1"""
+
+
+def month_close_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue has changed since its books were closed, and through what."""
+    return restated_months(read_table(spark, tables_dir, "trip_feed"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.operators import analytics, zones as zone_ops
 from fareline.operators.fleet import peak_under_way
 from fareline.operators.marts import daily_revenue
+from fareline.operators.sharing import publishable_trips, shared_rides
 from fareline.plans.models import enriched_rows, fact_rows, staged_rows
 from fareline.plans.sql import ENRICHED_CTE, MEAN_DURATION, STAGED_CTE
 from fareline.sources.tables import landed_trips, read_table
@@ -453,3 +454,41 @@ FROM under_way GROUP BY 1 HAVING max(n) > 0"""
 def peak_trips_under_way_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest number of trips under way at once on each day, to size the fleet."""
     return peak_under_way(staged_rows(spark, tables_dir))
+
+
+PUBLISHABLE_TRIPS_SQL = """WITH t AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS day, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+           PULocationID AS p, DOLocationID AS d, pz.borough AS pb, dz.borough AS db,
+           CASE WHEN isnan(trip_distance) THEN NULL ELSE trunc(trip_distance) END AS miles,
+           CASE WHEN isnan(total_amount) THEN NULL ELSE trunc(total_amount) END AS dollars
+    FROM (SELECT DISTINCT * FROM trip_records)
+    LEFT JOIN zones pz ON pz.location_id = PULocationID LEFT JOIN zones dz ON dz.location_id = DOLocationID
+),
+one AS (SELECT *, count(*) OVER (PARTITION BY day, p, d) >= 10 AS d1 FROM t),
+two AS (SELECT *, count(*) FILTER (WHERE NOT d1) OVER (PARTITION BY day, pb, db) >= 10 AS d2 FROM one),
+three AS (SELECT *, count(*) FILTER (WHERE NOT d1 AND NOT d2) OVER (PARTITION BY month, pb, db) >= 10 AS d3 FROM two)
+SELECT CAST(CASE WHEN d1 THEN 1 WHEN d2 THEN 2 ELSE 3 END AS INTEGER) AS detail, CASE WHEN d1 OR d2 THEN day ELSE month END AS pickup_from,
+       CASE WHEN d1 THEN p END AS pickup_location_id, CASE WHEN d1 THEN d END AS dropoff_location_id,
+       pb AS pickup_borough, db AS dropoff_borough, miles, dollars
+FROM three WHERE d1 OR d2 OR d3"""
+
+
+def publishable_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the trips in which nobody's trip can be singled out by its time and places."""
+    return publishable_trips(analytics.deduplicate(landed_trips(spark, tables_dir)), _zones(spark, tables_dir))
+
+
+SHARED_RIDE_POTENTIAL_SQL = f"""WITH t AS (
+    SELECT PULocationID AS p, DOLocationID AS d, tpep_pickup_datetime AS moment FROM (SELECT DISTINCT * FROM trip_records)
+    WHERE {STAGED_WHERE} AND tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+),
+g AS (SELECT *, coalesce(moment - lag(moment) OVER w > INTERVAL 10 MINUTE, true) AS apart FROM t WINDOW w AS (PARTITION BY p, d ORDER BY moment)),
+s AS (SELECT *, sum(CAST(apart AS INTEGER)) OVER (PARTITION BY p, d ORDER BY moment ROWS UNBOUNDED PRECEDING) AS session FROM g),
+n AS (SELECT p, d, session, count(*) AS n FROM s GROUP BY 1, 2, 3)
+SELECT p AS pickup_location_id, d AS dropoff_location_id, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM n GROUP BY 1, 2 HAVING sum(n // 2) > 0"""
+
+
+def shared_ride_potential_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Between which locations trips could have been shared, to see where pooled rides pay."""
+    return shared_rides(analytics.deduplicate(landed_trips(spark, tables_dir)))
