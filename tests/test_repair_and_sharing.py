@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fareline.operators.feed import restated_months
 from fareline.operators.sharing import publishable_trips, shared_rides
@@ -15,7 +14,7 @@ from fareline.schemas import AUDIT_SCHEMA, FEED_SCHEMA
 from fareline.session import local_path
 from fareline.sources import jdbc
 from fareline.sources.audit_log import read_audit_log
-from fareline.sources.fact_table import read_fact_table, stored_month, write_partitions
+from fareline.sources.fact_table import stored_month, write_partitions
 from tests.trips import NAN, frame, trip
 
 
