@@ -13,9 +13,7 @@ from fareline.llm.storage import cut_lineage
 
 SCALE = 256
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
-#: How much of each list is read before the bounds are looked at.
-_DEPTHS = (1 / 4, 1 / 2)
-#: Final scores are summed one by one for up to so many open candidates per query.
+#: Final scores are resolved once no more than so many vectors beyond the wanted ones are open.
 _OPEN = 64
 
 
@@ -26,7 +24,8 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataF
     In a block every component has a list of the vectors, sorted by its value.  The lists
     are read in order, each from the end that helps the query.  What is read gives bounds of
     every score; once no other vector can reach the best ones, their scores are resolved.
-    Vectors are never looked up before that.
+    Vectors are never looked up before that.  The bounds are looked at whenever half of what
+    was unread has been read.
 
     Both tables have vec_id and embedding; other columns are ignored.  Returns query_id, rank
     (from 1), vec_id, score; of equal scores the smaller vec_id is first.  A query isn't
@@ -65,7 +64,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     numbers = table.column("numbers").combine_chunks()
     lengths = numbers.value_lengths().to_numpy()
-    out = np.zeros((table.num_rows, width))
+    out = np.zeros((table.num_rows, width), np.int64)
     row = np.repeat(np.arange(len(lengths)), lengths)
     out[row, np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = numbers.flatten().to_numpy()
     return table.column("vec_id").to_numpy(), out
@@ -84,31 +83,36 @@ def _best_of_block(vectors: pa.Table, queries: pa.Table, count: int) -> pa.Table
 
 def search_lists(ids: np.ndarray, x: np.ndarray, names: np.ndarray, q: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Query ids, vector ids and scores of the best vectors of each query, in parts."""
-    lists = np.sort(x, axis=0)
+    lists = np.sort(x, axis=0).astype(float)
+    # Bounds are sums of doubles; scores are sums of integers.
+    values, weights, unread = x.astype(float), q.astype(float), len(x)
+    rounding = np.abs(weights) @ np.abs(values).max(axis=0) * (4 * x.shape[1] * np.finfo(float).eps)
     out = []
-    for depth in (*_DEPTHS, 1):
-        read = math.ceil(depth * len(x))
-        if read == len(x):
-            low = high = q @ x.T
-        else:
-            up, down = np.maximum(q, 0), np.minimum(q, 0)
-            last_up, last_down = lists[-read], lists[read - 1]
-            from_top, from_bottom = x >= last_up, x <= last_down
-            low = up @ np.where(from_top, x, lists[0]).T + down @ np.where(from_bottom, x, lists[-1]).T
-            high = up @ np.where(from_top, x, last_up).T + down @ np.where(from_bottom, x, last_down).T
+    while len(q):
+        unread //= 2
+        low, high = _bounds(values, lists, weights, len(x) - unread)
         own = names[:, None] == ids
-        low, high = np.where(own, -np.inf, low), np.where(own, -np.inf, high)
+        low[own] = high[own] = -np.inf
         enough = np.partition(low, -count, axis=1)[:, -count] if len(x) > count else np.full(len(q), -np.inf)
-        candidates = (high >= enough[:, None]) & ~own
-        settled = (candidates.sum(axis=1) <= _OPEN) | (read == len(x))
-        row, at = np.nonzero(candidates & settled[:, None])
-        score = low[row, at] if read == len(x) else np.einsum("ij,ij->i", q[row], x[at])
-        order = np.lexsort((ids[at], -score, row))
-        row, at, score = row[order], at[order], score[order]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        best = place < count
-        out.append((names[row[best]], ids[at[best]], score[best]))
-        names, q = names[~settled], q[~settled]
-        if not len(q):
-            break
+        candidates = (high >= (enough - rounding)[:, None]) & ~own
+        settled = (candidates.sum(axis=1) <= count + _OPEN) | (unread == 0)
+        for k in np.flatnonzero(settled):
+            at = np.flatnonzero(candidates[k])
+            score = x[at] @ q[k]
+            best = np.lexsort((ids[at], -score))[:count]
+            out.append((np.full(len(best), names[k]), ids[at[best]], score[best]))
+        names, q, weights, rounding = (a[~settled] for a in (names, q, weights, rounding))
     return out
+
+
+def _bounds(x: np.ndarray, lists: np.ndarray, q: np.ndarray, read: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest possible scores after so many entries of each list.
+
+    An unread component lies between the last entry read and the far end of its list.
+    """
+    up, down = np.maximum(q, 0), np.minimum(q, 0)
+    last_up, last_down = lists[-read], lists[read - 1]
+    from_top, from_bottom = x >= last_up, x <= last_down
+    low = up @ np.where(from_top, x, lists[0]).T + down @ np.where(from_bottom, x, lists[-1]).T
+    high = up @ np.where(from_top, x, last_up).T + down @ np.where(from_bottom, x, last_down).T
+    return low, high

@@ -377,6 +377,21 @@ def test_best_vectors_match_all_products(spark):
     assert top_vectors.top_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_bounds_settle_queries_before_the_lists_end(monkeypatch):
+    x = np.random.default_rng(5).integers(-99, 99, (4000, 16))
+    read, bounds = [], top_vectors._bounds
+    monkeypatch.setattr(top_vectors, "_bounds", lambda *given: read.append(given[3]) or bounds(*given))
+    found = top_vectors.search_lists(np.arange(4000), x, np.arange(20), x[:20], 5)
+    assert len(found) == 20 and max(read) < 4000
+
+
+def test_large_scores_are_exact():
+    x = np.array([[2**30 + k, 2**30 - 1] for k in range(200)])
+    (query, best, score), = top_vectors.search_lists(np.arange(200), x, np.array([7]), x[7:8], 3)
+    assert best.tolist() == [199, 198, 197]
+    assert score.tolist() == [int(x[7, 0]) * int(x[k, 0]) + int(x[7, 1]) * int(x[k, 1]) for k in best]
+
+
 def test_mix_reaches_its_targets(spark, documents, rows):
     mixed = mixing.mix_sources(documents).collect()
     assert len(mixed) == len(rows)
