@@ -222,6 +222,33 @@ def test_class_model_beats_single_words_on_held_out_text(spark):
     assert found[901].base_score == pytest.approx(base) and found[901].n_known == 1 and found[900].n_tokens == 1
 
 
+def test_every_word_joins_the_class_of_words_used_alike(spark):
+    draw = random.Random(8)
+    # A made-up language of 400 rare verbs and nouns in turn; only a few words lead.
+    text = lambda: " ".join(f"the {draw.randrange(200)}v a {draw.randrange(200)}n" for _ in range(15))
+    docs = spark.createDataFrame([(i, text()) for i in range(300)] + [(301, "new words, all new"), (302, None)], "doc_id long, text string")
+    found = {known: {r.doc_id: r for r in class_model.score_texts(docs, F.col("doc_id") < 200, 3, known).collect()} for known in (0, 50, 1000)}
+    for few in (0, 50):
+        for doc, r in found[1000].items():
+            assert tuple(found[few][doc]) == pytest.approx(tuple(r))
+    # Only which verb or noun comes next is left open.
+    held_out = [found[0][i] for i in range(200, 300)]
+    assert sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out) > 0.4
+
+
+def test_class_model_probabilities_add_up_to_one():
+    draw = np.random.default_rng(1)
+    classes, n = draw.integers(0, class_model.CLASSES, 500), draw.integers(1, 50, 500)
+    table = np.zeros((class_model.CLASSES, class_model.CLASSES))
+    np.add.at(table, (np.roll(classes, 1), classes), n)
+    types = np.bincount(classes, minlength=class_model.CLASSES)
+    moves, sizes = class_model._class_costs(table, types)
+    assert np.allclose((10**-moves).sum(axis=1), 1)
+    words = np.bincount(classes, n + 0.5, class_model.CLASSES)
+    words[np.argmax(types)] += 0.5
+    assert np.allclose(words / 10**sizes, 1)
+
+
 def test_encoding_is_varied_and_lossless(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
