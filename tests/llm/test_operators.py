@@ -236,6 +236,24 @@ def test_every_word_joins_the_class_of_words_used_alike(spark):
     assert sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out) > 0.4
 
 
+def test_no_single_move_betters_the_classes():
+    together = np.random.default_rng(2).poisson(0.4, (24, 24)) ** 3 * 7
+
+    def likelihood(of):
+        table = np.zeros((4, 4))
+        np.add.at(table, (of[:, None], of[None]), together)
+        log = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return log(table) - log(table.sum(axis=0)) - log(table.sum(axis=1))
+
+    of = class_model.exchange(together, together.sum(axis=0), 4)
+    best = likelihood(of)
+    for word in range(24):
+        for other in range(4):
+            moved = of.copy()
+            moved[word] = other
+            assert likelihood(moved) <= best + 1e-4
+
+
 def test_class_model_probabilities_add_up_to_one():
     draw = np.random.default_rng(1)
     classes, n = draw.integers(0, class_model.CLASSES, 500), draw.integers(1, 50, 500)
