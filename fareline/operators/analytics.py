@@ -245,19 +245,27 @@ def surcharge_daily_totals(fact: DataFrame) -> DataFrame:
                  F.count_if(cbd > 0).alias("cbd_trips")))
 
 
+def copies_together(rows: DataFrame) -> DataFrame:
+    """The rows dealt out by all their columns, before any are grouped.
+
+    Copies are few, so grouping each input file first would hold nearly all of its rows in
+    the memory of one task and save little of the shuffle."""
+    return rows.repartition(*rows.columns)
+
+
 def duplicate_groups(rows: DataFrame) -> DataFrame:
     """Distinct rows that occur at least twice, with their number of copies.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN; text compares
-    exactly.  The shuffle is hashed on all columns, so no key is hot."""
+    exactly."""
     cols = rows.columns
     return (rows.groupBy(*cols).agg(row_count().alias("copies"))
             .where(F.col("copies") >= 2))
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
-    """One copy of each distinct row (partial de-duplication happens before the shuffle)."""
-    return rows.dropDuplicates()
+    """One copy of each distinct row."""
+    return copies_together(rows).dropDuplicates()
 
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from fareline.operators import analytics
 from fareline.plans import models, reports
 from fareline.plans.warehouse import Warehouse, ingest_periods
 from fareline.sources.fact_table import read_fact_table
@@ -49,3 +50,10 @@ def test_no_python_udf(spark, small, job):
 
 def test_zone_lookup_is_broadcast(spark, small):
     assert "BroadcastHashJoin" in plan(reports.borough_revenue_summary_job(spark, small))
+
+
+@pytest.mark.parametrize("find", [analytics.deduplicate])
+def test_copies_are_dealt_out_before_they_are_grouped(spark, small, find):
+    text = plan(find(spark.read.parquet(f"{small}/trip_records.parquet")))
+    assert text.count("Exchange") == 1
+    assert text.rindex("HashAggregate") < text.index("Exchange")
