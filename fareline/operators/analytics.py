@@ -259,7 +259,7 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     Grouping treats NULL as equal to NULL and NaN as equal to NaN; text compares
     exactly."""
     cols = rows.columns
-    return (rows.groupBy(*cols).agg(row_count().alias("copies"))
+    return (copies_together(rows).groupBy(*cols).agg(row_count().alias("copies"))
             .where(F.col("copies") >= 2))
 
 

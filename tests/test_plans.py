@@ -52,7 +52,7 @@ def test_zone_lookup_is_broadcast(spark, small):
     assert "BroadcastHashJoin" in plan(reports.borough_revenue_summary_job(spark, small))
 
 
-@pytest.mark.parametrize("find", [analytics.deduplicate])
+@pytest.mark.parametrize("find", [analytics.deduplicate, analytics.duplicate_groups])
 def test_copies_are_dealt_out_before_they_are_grouped(spark, small, find):
     text = plan(find(spark.read.parquet(f"{small}/trip_records.parquet")))
     assert text.count("Exchange") == 1
