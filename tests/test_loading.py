@@ -145,6 +145,21 @@ def test_writing_no_rows_replaces_nothing(spark, scratch):
     assert partition_count(spark, wh, 2025, 3) == 2
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    wh = Warehouse(scratch)
+    rows = frame(spark, [trip(fare=float(k)) for k in range(1, 500)]).coalesce(1)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # small tasks stay apart, as large ones do
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        ingest_periods(spark, rows, [(2025, 3)], wh)
+    finally:
+        spark.conf.set(joined, before)
+    stored = read_fact_table(spark, wh.fact_path)
+    assert len(stored.inputFiles()) > 1
+    assert sorted(r.fare_amount for r in stored.collect()) == list(range(1, 500))
+
+
 def test_drifted_batch_loads_by_name(spark, scratch):
     wh = Warehouse(scratch)
     rows = [trip(passengers=2.0, Airport_fee=1.75), trip(passengers=None)]
