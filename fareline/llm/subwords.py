@@ -5,9 +5,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _SHORT = 48
 _CACHED_PIECES = 2_000_000
 #: Texts that are encoded at a time have so many bytes, and so many rows are decoded at a time.
 _ENCODED_BYTES, _DECODED_ROWS = 1 << 20, 256
+#: Comes after every merge.
+_NO_MERGE = np.iinfo(np.int32).max
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -37,13 +40,18 @@ class MergeModel:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         pieces = {model.id_to_piece(i): i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.char_ids = {ord(p): i for p, i in pieces.items() if len(p) == 1}
+        # By character; one outside the vocabulary has its negative code.
+        self.char_ids = -np.arange(1, sys.maxunicode + 2, dtype=np.int32)
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self.char_ids[ord(piece)] = i
         self.char_ids[ord(_LITERAL)] = -ord(SPACE) - 1
         self.bytes_of = [b""] * len(model)
         for piece, i in pieces.items():
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
+        self.texts = pa.array(self.bytes_of, pa.binary())
         ranked = sorted((p for p in pieces if len(p) > 1), key=lambda p: -model.get_score(pieces[p]))
         merges = {
             (pieces[p[:k]] << 32 | pieces[p[k:]]): (rank, pieces[p])
@@ -55,10 +63,9 @@ class MergeModel:
         self.pairs = np.array(sorted(merges), np.int64)
         self.ranks, self.merged = (np.array([merges[k][j] for k in self.pairs.tolist()], np.int64) for j in (0, 1))
 
-    def symbols(self, chars: np.ndarray) -> np.ndarray:
+    def symbols(self, text: str) -> np.ndarray:
         """Piece ids of characters; a character outside the vocabulary is its negative code."""
-        codes, back = np.unique(chars, return_inverse=True)
-        return np.array([self.char_ids.get(c, -c - 1) for c in codes.tolist()], np.int64)[back]
+        return self.char_ids[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
     def with_bytes(self, ids: list[int]) -> list[int]:
         """Replace characters outside the vocabulary by the pieces of their bytes."""
@@ -78,48 +85,59 @@ def merge_short(model: MergeModel, chunks: list[str], barred: list[tuple[int, ..
     Returns the pieces and how many each chunk has, the merges done in order and how many each chunk has.
     """
     lengths = np.array([len(c) for c in chunks], np.int64)
-    symbol = model.symbols(np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64))
-    chunk = np.repeat(np.arange(len(chunks)), lengths)
-    start = np.arange(len(chunk)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    closed = np.array(sorted(k << 38 | merge for k, merges in enumerate(barred) for merge in merges), np.int64)
+    symbol = model.symbols("".join(chunks))
+    chunk = np.repeat(np.arange(len(chunks), dtype=np.int32), lengths)
+    start = (np.arange(len(chunk)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+    closed = np.repeat(np.arange(len(chunks)) << 38, [len(merges) for merges in barred])
+    closed = np.sort(closed | np.fromiter(chain.from_iterable(barred), np.int64, len(closed)))
     none = np.zeros(0, np.int64)
-    done, steps = [(none, none)], [(none, none)]
+    done, steps = [(none.astype(np.int32), none.astype(np.int32))], [(none, none)]
+    # The merge of each symbol with the next one: its place in the order of merges, and the piece it makes.
+    turn, piece = np.empty(len(symbol), np.int32), np.empty(len(symbol), np.int32)
+    new = np.arange(len(symbol))
     while len(symbol):
-        pair = np.where((chunk[:-1] == chunk[1:]) & (symbol[:-1] >= 0) & (symbol[1:] >= 0), symbol[:-1] << 32 | symbol[1:], -1)
+        turn[new] = _NO_MERGE
+        new = new[new < len(symbol) - 1]
+        new = new[(chunk[new] == chunk[new + 1]) & (symbol[new] >= 0) & (symbol[new + 1] >= 0)]
+        pair = symbol[new].astype(np.int64) << 32 | symbol[new + 1]
         at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
-        place = np.flatnonzero(model.pairs[at] == pair)
-        at = at[place]
-        merge = start[place] << 32 | model.merged[at]
+        free = model.pairs[at] == pair
         if len(closed):
-            code = chunk[place] << 38 | merge
-            free = closed[np.minimum(np.searchsorted(closed, code), len(closed) - 1)] != code
-            place, at, merge = place[free], at[free], merge[free]
-        order = np.argsort(chunk[place] << 40 | model.ranks[at] << 8 | start[place])
-        best = order[np.diff(chunk[place][order], prepend=-1) != 0]
-        going = np.zeros(len(chunks), bool)
-        going[chunk[place[best]]] = True
-        steps.append((chunk[place[best]], merge[best]))
-        symbol[place[best]] = model.merged[at[best]]
-        keep = going[chunk]
+            code = chunk[new].astype(np.int64) << 38 | start[new].astype(np.int64) << 32 | model.merged[at]
+            free &= closed[np.minimum(np.searchsorted(closed, code), len(closed) - 1)] != code
+        new, at = new[free], at[free]
+        turn[new], piece[new] = model.ranks[at] << 8 | start[new], model.merged[at]
+
+        first = np.flatnonzero(np.diff(chunk, prepend=-1))
+        sizes = np.diff(first, append=len(chunk))
+        least = np.minimum.reduceat(turn, first)
+        keep = np.repeat(least != _NO_MERGE, sizes)
+        best = np.flatnonzero((turn == np.repeat(least, sizes)) & keep)
+        steps.append((chunk[best], start[best].astype(np.int64) << 32 | piece[best]))
         done.append((chunk[~keep], symbol[~keep]))
-        keep[place[best] + 1] = False
-        symbol, chunk, start = symbol[keep], chunk[keep], start[keep]
+        symbol[best] = piece[best]
+        keep[best + 1] = False
+        symbol, chunk, start, turn, piece = (x[keep] for x in (symbol, chunk, start, turn, piece))
+        new = (np.cumsum(keep) - 1)[best]
+        new = np.concatenate([new, new[new > 0] - 1])
     out: list[np.ndarray] = []
     for found in (done, steps):
         chunk, value = (np.concatenate([d[k] for d in found]) for k in (0, 1))
         order = np.argsort(chunk, kind="stable")
         chunk, value = chunk[order], value[order]
         if found is done and (value < 0).any():
-            parts = [model.with_bytes([v]) for v in value.tolist()]
-            chunk = np.repeat(chunk, [len(p) for p in parts])
-            value = np.fromiter(chain.from_iterable(parts), np.int64)
+            parts = [model.with_bytes([v]) for v in value[value < 0].tolist()]
+            sizes = np.ones(len(value), np.int64)
+            sizes[value < 0] = [len(p) for p in parts]
+            chunk, value = np.repeat(chunk, sizes), np.repeat(value, sizes)
+            value[value < 0] = list(chain.from_iterable(parts))
         out += [value, np.bincount(chunk, minlength=len(chunks))]
     return tuple(out)
 
 
 def merge_long(model: MergeModel, chunk: str, key: int, dropout: float) -> list[int]:
     """Merge one chunk with an agenda of candidates, best first."""
-    symbol = model.symbols(np.frombuffer(chunk.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)).tolist()
+    symbol = model.symbols(chunk).tolist()
     keys = np.array([key], np.uint64)
     after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
     agenda: list[tuple[int, int, int, int, int]] = []
@@ -162,7 +180,8 @@ class Encoder:
         self.forks: dict[int, int] = {}
         self.chunks: list[str] = []
         self.barred: list[tuple[int, ...]] = []
-        self.pieces, self.merges = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Both have room at the end, for the next ones.
+        self.pieces, self.merges = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
         self.piece_ends, self.merge_ends = np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def _add(self, chunks: list[str], barred: list[tuple[int, ...]], found: tuple[np.ndarray, ...]) -> range:
@@ -170,23 +189,26 @@ class Encoder:
         self.chunks += chunks
         self.barred += barred
         pieces, n_pieces, merges, n_merges = found
-        self.pieces, self.merges = np.concatenate([self.pieces, pieces]), np.concatenate([self.merges, merges])
+        self.pieces, self.merges = _put(self.pieces, self.piece_ends[-1], pieces), _put(self.merges, self.merge_ends[-1], merges)
         self.piece_ends = np.concatenate([self.piece_ends, self.piece_ends[-1] + np.cumsum(n_pieces)])
         self.merge_ends = np.concatenate([self.merge_ends, self.merge_ends[-1] + np.cumsum(n_merges)])
         return range(first, len(self.chunks))
 
     def segment(self, chunks: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all chunks, and how many each has.  A chunk's key decides its draws."""
-        if len(self.pieces) > _CACHED_PIECES:
+        if self.piece_ends[-1] > _CACHED_PIECES:
             self._clear()
-        new = [c for c in dict.fromkeys(chunks) if len(c) <= _SHORT and c not in self.known]
+        state = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        absent = np.flatnonzero(state < 0)
+        found = [chunks[i] for i in absent.tolist()]
+        new = [c for c in dict.fromkeys(found) if len(c) <= _SHORT]
         self.known.update(zip(new, self._add(new, [()] * len(new), merge_short(self.model, new, [()] * len(new))), strict=True))
-        state = np.fromiter((self.known.get(c, -1) for c in chunks), np.int64, len(chunks))
+        state[absent] = np.fromiter(map(self.known.get, found, repeat(-1)), np.int64, len(found))
         long = np.flatnonzero(state < 0)
         if len(long):
             found = [merge_long(self.model, chunks[i], int(keys[i]), self.dropout) for i in long]
             counts = np.array([len(f) for f in found])
-            flat = np.fromiter(chain.from_iterable(found), np.int64)
+            flat = np.fromiter(chain.from_iterable(found), np.int32)
             state[long] = self._add([""] * len(long), [()] * len(long), (flat, counts, np.zeros(0, np.int64), np.zeros(len(long), np.int64)))
         open_ = np.arange(len(chunks)) if self.dropout else long[:0]
         while len(open_):
@@ -216,6 +238,14 @@ class Encoder:
         return pieces, np.append(0, np.cumsum(sizes))[ends]
 
 
+def _put(values: np.ndarray, end: int, more: np.ndarray) -> np.ndarray:
+    """Write more values at the end of those in use, in an array of twice the size if they don't fit."""
+    if end + len(more) > len(values):
+        values = np.concatenate([values[:end], np.zeros(end + 2 * len(more), values.dtype)])
+    values[end : end + len(more)] = more
+    return values
+
+
 def _ranges(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions in the chosen ranges, one range after the other, each with its range's index in the choice."""
     sizes = ends[chosen + 1] - ends[chosen]
@@ -260,17 +290,30 @@ def encode_documents(
     return kept.withColumn("piece_draw", F.xxhash64(F.lit(seed), *row)).mapInArrow(encode, schema)
 
 
+def joined_pieces(model: MergeModel, ids: pa.ListArray) -> pa.Array:
+    """The text that each list of pieces stands for, without the space that encoding puts first; empty for null."""
+    ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+    # The bytes of all pieces lie one after the other, so texts are only other cuts of them.
+    _, offsets, data = model.texts.take(ids.flatten()).buffers()
+    if not ends[-1]:
+        return pa.array([""] * len(ids), pa.string())
+    cuts = np.frombuffer(offsets, np.int32)[ends]
+    filled = np.diff(ends) > 0
+    data = np.delete(np.frombuffer(data, np.uint8)[: cuts[-1]], cuts[:-1][filled])
+    cuts = (cuts - np.append(0, np.cumsum(filled))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), pa.py_buffer(data)]).cast(pa.string())
+
+
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Replace the column piece_ids by decoded_text, the exact text that was encoded (empty for null)."""
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = load(path).bytes_of
         for batch in batches:
             for start in range(0, batch.num_rows, _DECODED_ROWS):
                 part = batch.slice(start, _DECODED_ROWS)
-                texts = [b"".join(map(bytes_of.__getitem__, ids or []))[1:].decode() for ids in part.column("piece_ids").to_pylist()]
-                yield part.drop_columns(["piece_ids"]).append_column("decoded_text", pa.array(texts, pa.string()))
+                texts = joined_pieces(load(path), part.column("piece_ids"))
+                yield part.drop_columns(["piece_ids"]).append_column("decoded_text", texts)
 
     schema = encoded.drop("piece_ids").withColumn("decoded_text", F.lit("")).schema
     return encoded.mapInArrow(decode, schema)

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -288,6 +289,18 @@ def test_many_and_single_merges_agree():
         assert found == [subwords.merge_long(model, c, key, 0.3) for c in chunks]
 
 
+def test_pieces_are_joined_in_parts_of_a_column():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["", "éa 😀\n\nb", None, " two  spaces ", "", "end"]
+    pieces, ends = subwords.Encoder(path, 0.5).encode([t or "" for t in texts], np.arange(len(texts)))
+    lists = [None if t is None else part.tolist() for t, part in zip(texts, np.split(pieces, ends[1:-1]), strict=True)]
+    column = pa.array(lists, pa.list_(pa.int32()))
+    for start in range(len(texts)):
+        for end in range(start, len(texts) + 1):
+            found = subwords.joined_pieces(subwords.load(path), column.slice(start, end - start))
+            assert found.to_pylist() == [t or "" for t in texts[start:end]]
+
+
 def test_query_gives_back_the_exact_text(spark, scratch):
     # Made-up texts with the character that pieces use for a space.
     texts = ["bars ▁▂▃ and ▁the piece", "▁", " ▁ ", "", None]
