@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.storage import cut_lineage
-from fareline.llm.words import mix, slices, word_hashes
+from fareline.llm.words import mix, slices, text_bytes, word_hashes
 
 CLASSES = 64
 #: The most frequent words, which are moved between classes until none moves any more.
@@ -19,7 +19,7 @@ LEADING_WORDS = 1024
 KNOWN_WORDS = 1 << 16
 _END = np.uint64(0x5851F42D4C957F2D)
 _PRIOR = 5.0
-_SUMMING_TASKS = 16
+_UNKNOWN = 255
 
 
 def score_texts(documents: DataFrame, training: Column, leading: int = LEADING_WORDS, known: int = KNOWN_WORDS) -> DataFrame:
@@ -29,8 +29,9 @@ def score_texts(documents: DataFrame, training: Column, leading: int = LEADING_W
     class before it by that of the word within its class.  Exchange clustering finds the
     classes of the leading words: they move, one at a time, to where they raise the likelihood
     of the training texts most.  Then every other training word joins the class where it
-    raises that likelihood most, judged by all words that it stands beside.  Words that don't
-    occur in training count as one more word of the class with the most words.
+    raises that likelihood most, judged by all words that it stands beside.  How often one
+    class follows another is then counted over all training texts.  Words that don't occur in
+    training count as one more word of the class with the most words.
 
     `training` tells which documents the model learns from.  A-Z count as a-z; an end token
     follows the last word of each text.  Takes doc_id and text; other columns are ignored.
@@ -60,45 +61,50 @@ def score_texts(documents: DataFrame, training: Column, leading: int = LEADING_W
     placing = context.broadcast((leaders[order], classes[order], table))
     beside = seen.mapInArrow(lambda x: _contexts(x, placing.value), "word long, beside int, n long").repartition("word")
     beside = beside.groupBy("word", "beside").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("beside"))
-    placed = cut_lineage(beside.mapInArrow(lambda x: _place(x, placing.value[2]), "word long, class int, n long, sums array<double>"))
-    # One row for each of these few partitions.
-    sums = placed.where("word IS NULL").select("sums").repartition(_SUMMING_TASKS).mapInArrow(_add_up, "sums array<double>").toArrow()
-    sums = _sum_of_lists(sums.column("sums").combine_chunks())
-    types = sums[-CLASSES:] + np.bincount(classes, minlength=CLASSES)
-    moves, sizes = _class_costs(_transitions(table, sums), types)
-
-    placed = placed.where("word IS NOT NULL").select("word", "class", "n")
+    placed = cut_lineage(beside.mapInArrow(lambda x: _place(x, placing.value[2]), "word long, class int, n long"))
+    members = placed.groupBy("class").count().toArrow()
+    types = np.bincount(classes, minlength=CLASSES)
+    types[members.column("class").to_numpy()] += members.column("count").to_numpy()
+
     common = placed.orderBy(F.desc("n"), "word").limit(known).toArrow()
     words = np.append(leaders, common.column("word").to_numpy())
     order = np.argsort(words)
     n = np.append(together.sum(axis=0)[:-1], common.column("n").to_numpy())
     of = np.append(classes, common.column("class").to_numpy())
-    model = context.broadcast((words[order], n[order], of[order], moves, sizes))
+    model = context.broadcast((words[order], n[order], of[order]))
     found = cut_lineage(
         docs.select("doc_id", "trained", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
-            lambda x: _scores(x, model.value),
-            "doc_id long, trained boolean, row long, n_tokens long, known long, emitted double, cost double, "
-            "rare array<struct<word: long, at: int, before: int, after: int>>",
+            lambda x: _classified(x, model.value),
+            "doc_id long, trained boolean, row long, n_tokens long, known long, emitted double, classes binary, rare array<struct<word: long, at: long>>",
         )
     )
     rare = found.select("row", F.inline("rare")).join(placed, "word", "left")
-    rare = rare.withColumn("of", F.coalesce("class", F.lit(int(np.argmax(types)))))
-    before = F.when(F.col("before") >= 0, F.col("before")).otherwise(F.lag("of").over(Window.partitionBy("row").orderBy("at")))
-    costs, divisors = F.lit(moves.ravel()), F.lit(sizes)
-    after = F.when(F.col("after") >= 0, costs[F.col("of") * CLASSES + F.col("after")]).otherwise(0.0)
-    rare = rare.select("row", "n", (costs[before * CLASSES + F.col("of")] + after + divisors[F.col("of")]).alias("cost"))
+    place = F.col("at") * CLASSES + F.coalesce("class", F.lit(int(np.argmax(types))))
     rare = rare.groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_emitted"), F.sum("cost").alias("rare_cost")
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_emitted"), F.collect_list(place).alias("places")
     )
-    emitted = F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))
-    return found.join(rare, "row", "left").select(
+    whole = found.join(rare, "row", "left").select(
         "doc_id",
         "trained",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))).alias("emitted"),
+        "classes",
+        F.coalesce("places", F.array().cast("array<long>")).alias("places"),
+    )
+    scored = "doc_id long, trained boolean, n_tokens long, n_known long, emitted double"
+    whole = cut_lineage(whole.mapInArrow(_completed, f"{scored}, classes binary"))
+    follow = whole.where("trained").select("classes").mapInArrow(_transitions, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.bincount(follow.column("pair").to_numpy(), follow.column("n").to_numpy(), CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+    costs = context.broadcast(_class_costs(table, types))
+    return whole.mapInArrow(lambda x: _costs(x, *costs.value), f"{scored}, cost double").select(
+        "doc_id",
+        "trained",
+        "n_tokens",
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (emitted - F.col("n_tokens") * float(np.log10(total + 0.5 * (different + 1)))).alias("base_score"),
-        (emitted - F.col("cost") - F.coalesce("rare_cost", F.lit(0.0))).alias("score"),
+        (F.col("emitted") - F.col("n_tokens") * float(np.log10(total + 0.5 * (different + 1)))).alias("base_score"),
+        (F.col("emitted") - F.col("cost")).alias("score"),
     )
 
 
@@ -162,17 +168,6 @@ def exchange(together: np.ndarray, tokens: np.ndarray, classes: int = CLASSES) -
     return of
 
 
-def _transitions(table: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """How often one class follows another, from the table of leading words and the sums of the placed ones.
-
-    Pairs of two placed words are dealt in proportion to how often each class takes part in such pairs.
-    """
-    cut = CLASSES * (CLASSES + 1)
-    into, out = sums[:cut].reshape(CLASSES + 1, CLASSES), sums[cut : 2 * cut].reshape(CLASSES, CLASSES + 1)
-    both = np.outer(out[:, -1], into[-1]) / max(1, into[-1].sum())
-    return table[:-1, :-1] + into[:-1] + out[:, :-1] + both
-
-
 def _class_costs(table: np.ndarray, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Negative log10 of the class transitions, and log10 of what word counts are divided by in each class."""
     share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
@@ -228,7 +223,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], leaders: tuple[np.ndarray, ...]
 
 
 def _place(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The class of each word; in a last row without word, what the words of this task add to the class table.
+    """The class and count of each word.
 
     A word's counts are small beside those of a class.  So the likelihood gained is the sum, over
     the word's neighbours, of the logarithm of how often the class has such neighbours.
@@ -236,8 +231,6 @@ def _place(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.
     size = CLASSES + 1
     after = np.log((table[:-1] + 1) / (table[:-1].sum(axis=1, keepdims=True) + size))
     before = np.log((table[:, :-1] + 1) / (table[:, :-1].sum(axis=0) + size))
-    into, out, types = np.zeros((size, CLASSES)), np.zeros((CLASSES, size)), np.zeros(CLASSES)
-    kind = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("n", pa.int64()), ("sums", pa.list_(pa.float64()))])
     for batch in batches:
         found, rows = batch.column("beside"), batch.num_rows
         row = np.repeat(np.arange(rows), found.value_lengths().to_numpy())
@@ -245,40 +238,60 @@ def _place(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.
         leads = np.bincount(row * size + beside // size, n, rows * size).reshape(rows, size)
         follows = np.bincount(row * size + beside % size, n, rows * size).reshape(rows, size)
         of = np.argmax(leads @ before + follows @ after.T, axis=1)
-        member = np.eye(CLASSES)[of]
-        into += leads.T @ member
-        out += member.T @ follows
-        types += member.sum(axis=0)
         total = np.bincount(row, n, rows).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(of.astype(np.int32)), pa.array(total), pa.nulls(rows, kind[3].type)], schema=kind)
-    yield pa.RecordBatch.from_pylist([{"sums": np.concatenate([into.ravel(), out.ravel(), types]).tolist()}], schema=kind)
-
-
-def _sum_of_lists(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, CLASSES * (2 * CLASSES + 3)).sum(axis=0)
-
+        yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "class": of.astype(np.int32), "n": total})
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(_sum_of_lists(b.column("sums")) for b in batches) + np.zeros(CLASSES * (2 * CLASSES + 3))
-    yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}], schema=pa.schema([("sums", pa.list_(pa.float64()))]))
 
-
-def _scores(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-    """What the known words of each text add to its score, and its other words with the classes beside them (-1: not known)."""
-    known, counts, classes, moves, sizes = model
+def _classified(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """The class of each token, one byte each, and what the known words of each text add to its score.  Lists the other words."""
+    known, counts, classes = model
     for part in slices(batches):
         words, first = _tokens(part.column("text"))
         rows, text = part.num_rows, np.repeat(np.arange(part.num_rows), np.diff(first))
-        of = _look_up(words, known, classes, -1)
-        common, before = of >= 0, _before(of)
-        cost = np.where(common, sizes[of], 0) + np.where(common & (before >= 0), moves[before, of], 0)
+        of = _look_up(words, known, classes, _UNKNOWN)
+        common = of != _UNKNOWN
         n = _look_up(words[common], known, counts, 0)
-        emitted = np.log10(n + 0.5)
         rare = np.flatnonzero(~common)
         ends = np.append(0, np.cumsum(np.bincount(text[rare], minlength=rows)))
         columns = {c: part.column(c) for c in ("doc_id", "trained", "row")}
         columns |= {"n_tokens": np.diff(first), "known": np.bincount(text[common][n > 0], minlength=rows)}
-        columns |= {"emitted": np.bincount(text[common], emitted, rows).astype(float), "cost": np.bincount(text, cost, rows)}
-        beside = {"at": rare - first[text[rare]], "before": before[rare], "after": np.roll(of, -1)[rare]}
-        beside = pa.StructArray.from_arrays([pa.array(words[rare]), *(pa.array(x.astype(np.int32)) for x in beside.values())], ["word", *beside])
-        yield pa.RecordBatch.from_pydict(columns | {"rare": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), beside)})
+        columns |= {"emitted": np.bincount(text[common], np.log10(n + 0.5), rows).astype(float), "classes": _binary(of, first)}
+        others = pa.StructArray.from_arrays([pa.array(words[rare]), pa.array(rare - first[text[rare]])], ["word", "at"])
+        yield pa.RecordBatch.from_pydict(columns | {"rare": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), others)})
+
+
+def _binary(of: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(of.astype(np.uint8))])
+
+
+def _completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill in the classes of the words that were looked up apart."""
+    for batch in batches:
+        of, first = text_bytes(batch.column("classes"))
+        places = batch.column("places")
+        found = places.flatten().to_numpy()
+        of = of.copy()
+        of[np.repeat(first[:-1], places.value_lengths().to_numpy()) + found // CLASSES] = found % CLASSES
+        columns = {c: batch.column(c) for c in ("doc_id", "trained", "n_tokens", "n_known", "emitted")}
+        yield pa.RecordBatch.from_pydict(columns | {"classes": _binary(of, first)})
+
+
+def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often one class follows another in the texts of this task."""
+    counts = np.zeros(CLASSES * CLASSES, np.int64)
+    for batch in batches:
+        of = text_bytes(batch.column("classes"))[0].astype(np.int64)
+        counts += np.bincount(_before(of) * CLASSES + of, minlength=CLASSES * CLASSES)
+    pair = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"pair": pair.astype(np.int32), "n": counts[pair]})
+
+
+def _costs(batches: Iterator[pa.RecordBatch], moves: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What the classes of each text take from its score."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        of, first = text_bytes(batch.column("classes"))
+        cost = np.add.reduceat(moves[_before(of), of] + sizes[of], first[:-1])
+        columns = {c: batch.column(c) for c in ("doc_id", "trained", "n_tokens", "n_known", "emitted")}
+        yield pa.RecordBatch.from_pydict(columns | {"cost": cost})

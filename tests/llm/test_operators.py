@@ -237,6 +237,18 @@ def test_every_word_joins_the_class_of_words_used_alike(spark):
     assert sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out) > 0.4
 
 
+def test_classes_of_rare_words_follow_each_other_as_counted(spark):
+    draw = random.Random(4)
+    # A made-up language: verbs come before nouns and numbers before units; half of each kind are one word, the rest are rare.
+    some = lambda kind: f"{draw.choice((0, draw.randrange(1, 99)))}{kind}"
+    text = lambda: " ".join(f"the {some('v')} {some('n')} a one {some('x')} {some('y')} two" for _ in range(10))
+    rows = [(i, text()) for i in range(300)] + [(900, "the 1v 1n"), (901, "the 1v 1y"), (902, "one 1x 1y"), (903, "one 1x 1n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for known in (0, 1000):
+        r = {r.doc_id: r.score for r in class_model.score_texts(docs, F.col("doc_id") < 300, 9, known).collect()}
+        assert r[900] > r[901] + 2 and r[902] > r[903] + 2
+
+
 def test_no_single_move_betters_the_classes():
     together = np.random.default_rng(2).poisson(0.4, (24, 24)) ** 3 * 7
 
