@@ -171,6 +171,17 @@ def test_surprise_matches_a_plain_model(spark):
     assert found == pytest.approx({i: plain_surprise(training, t) for i, t in enumerate(texts)})
 
 
+def test_every_second_trusted_document_trains_the_model(spark):
+    # Made-up texts, each with a word of its own; the second probe's text is behind the first 2,000 of the training half.
+    order = [r.id for r in spark.range(6_000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, f"one two word{i} three", "en") for i in order]
+    probes = [(10_000 + k, f"one two word{order[k]} three", "en") for k in (5, 2_500, 5_500)]
+    docs = spark.createDataFrame([*rows, *probes], "doc_id long, text string, lang string")
+    judged = quality_model.classify_quality(docs, docs.where("doc_id < 6000")).where("doc_id >= 10000")
+    early, late, unseen = (r.surprise for r in judged.orderBy("doc_id").collect())
+    assert early == pytest.approx(late) and unseen > late + 0.05
+
+
 #: Names that the operators use themselves or add.
 CLASHING = "n_words cost kept surprise surprise_limit name range draw whole extra last end first more number size source_size target times taken pii_text pii_draws row".split()
 
